@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class Warehouse:
@@ -24,11 +23,11 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether table ``name`` has been written (asks the cluster file system)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return bool(path.getFileSystem(conf).exists(path))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

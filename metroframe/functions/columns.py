@@ -39,8 +39,8 @@ def month_date(c: str | Column, allow_single_digit: bool = True, trim: bool = Fa
     pattern = r"^(\d{4})-(\d{1,2})$" if allow_single_digit else r"^(\d{4})-(\d{2})$"
     year = F.regexp_extract(text, pattern, 1)
     month = F.regexp_extract(text, pattern, 2)
-    ok = text.rlike(pattern) & (month.cast("int").between(1, 12))
-    return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    ok = text.rlike(pattern) & (month.try_cast("int").between(1, 12))
+    return F.when(ok, F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1)))
 
 
 def month_name(month: str | Column) -> Column:

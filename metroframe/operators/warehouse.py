@@ -63,8 +63,8 @@ def time_rows(months: DataFrame) -> DataFrame:
 
 
 def _resale_parts(raw: DataFrame) -> DataFrame:
-    year = F.regexp_extract("month", MONTH_PATTERN, 1).cast("int")
-    month = F.regexp_extract("month", MONTH_PATTERN, 2).cast("int")
+    year = F.regexp_extract("month", MONTH_PATTERN, 1).try_cast("int")
+    month = F.regexp_extract("month", MONTH_PATTERN, 2).try_cast("int")
     ok = F.col("month").rlike(MONTH_PATTERN) & F.col("town").isNotNull() & F.col("flat_type").isNotNull()
     return (
         raw.withColumn("_y", F.when(F.col("month").rlike(MONTH_PATTERN), year))

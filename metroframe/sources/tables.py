@@ -29,3 +29,20 @@ def read_in_file_order(spark: SparkSession, folder: str, name: str, order_col: s
         order_col,
         F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")),
     )
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter to stream table ``name``: its own folder, or its single file in ``folder``."""
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return path, None
+    return folder, os.path.basename(path)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Warehouse:
     """Named Parquet tables under one root folder.
 
-    Writes report the number of rows written through an ``Observation``,
-    so counting costs no extra pass over the data.
+    Writes report the number of rows written, counted from the written
+    files' footers, so counting reads no data pages.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,15 +31,18 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def count(self, name: str) -> int:
+        """Rows of a table, from the Parquet footers (no data pages are read)."""
+        return self.read(name).count() if self.exists(name) else 0
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
         """Write ``df`` as table ``name``; returns the number of rows written."""
-        obs = Observation(f"rows_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode(mode)
+        before = self.count(name) if mode == "append" else 0
+        writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return int(obs.get["rows"])
+        return self.count(name) - before
 
     def append_missing(self, candidates: DataFrame, name: str, key: list[str]) -> int:
         """Insert-if-absent: append candidate rows whose key is not yet in the table.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -235,8 +236,6 @@ def decode_files(spark: SparkSession, path: str) -> DataFrame:
     Valid UTF-8 is recognised in the JVM; only the remaining files are
     decoded in a vectorised Python function over their bytes.
     """
-    import pandas as pd
-
     @F.pandas_udf("struct<encoding:string,text:string>")
     def fallback(content: pd.Series) -> pd.DataFrame:
         enc, text = [], []

@@ -285,8 +285,9 @@ def json_records(pages: DataFrame) -> DataFrame:
     Each key is tried at the root and then inside the object under
     ``result``.  Elements keep their JSON text, keys in the order given.
     """
+    order = [c for c in ("fetched_at",) if c in pages.columns]
     first = pages.where(F.col("body").isNotNull()).groupBy("page_id").agg(
-        F.min(F.struct("fetched_at", "body")).alias("f")).select("page_id", F.col("f.body").alias("body"))
+        F.min(F.struct(*order, "body")).alias("f")).select("page_id", F.col("f.body").alias("body"))
     body = F.trim(F.col("body"))
 
     def array_at(path):

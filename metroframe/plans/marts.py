@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metroframe.operators import marts
 from metroframe.sources.tables import read_table
@@ -62,3 +63,9 @@ def top_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_group_mean(spark: SparkSession, folder: str) -> DataFrame:
     return marts.filtered_group_mean(read_table(spark, folder, "energy_raw"), since_year=2022)
+
+
+def pivot_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean resale price by town (rows) and flat type (one column per flat type)."""
+    df = read_table(spark, folder, "resale_raw").where(F.col("town").isNotNull() & F.col("flat_type").isNotNull())
+    return marts.pivot_mean(df, "town", "flat_type", "resale_price")

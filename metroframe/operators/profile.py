@@ -278,16 +278,27 @@ def chi_square(df: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
-def average_ranks(values: DataFrame, value: str) -> DataFrame:
-    """Rank of each distinct value among ``values`` (ties get the mean rank), with its count.
-
-    Ranks are computed over the distinct values and their counts, so the
-    ordered window holds distinct values rather than rows.
+def average_ranks(values: DataFrame, value: str, buckets: int = 64) -> DataFrame:
+    """Rank of each distinct value among ``values`` (ties get the mean rank).
+
+    Distinct values are split into ``buckets`` ranges by sketch quantile
+    boundaries; ranks are exact: a rank is the count of rows in lower buckets
+    (a table of ``buckets`` totals) plus the count of lower values inside the
+    bucket (a window over that bucket only).  No task holds more than one
+    bucket of distinct values.
     """
     freq = values.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_c").over(before), F.lit(0))
-    return freq.select(value, (below + (F.col("_c") + 1) / 2.0).alias("_rank"))
+    cuts = values.agg(F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10000)).first()[0] or []
+    edges = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<double>")
+    bucketed = freq.withColumn("_b", F.size(F.filter(edges, lambda e: e < F.col(value))))
+    totals = bucketed.groupBy("_b").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select("_b", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_c").over(inside), F.lit(0))
+    ranked = bucketed.select(value, "_b", "_c", below.alias("_below"))
+    return ranked.join(F.broadcast(offsets), "_b").select(
+        value, (F.col("_off") + F.col("_below") + (F.col("_c") + 1) / 2.0).alias("_rank"))
 
 
 def spearman(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

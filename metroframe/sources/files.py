@@ -79,7 +79,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 # --- schema discovery ----------------------------------------------------------
 
 INT_TEXT = r"^[+-]?\d+$"
-NUM_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUM_TEXT = r"^(?i)([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)$"
 BOOL_TEXT = r"^(?i)(true|false)$"
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroframe.functions.columns import month_name, natural_key_id, round_half_up, time_key
@@ -129,14 +129,12 @@ def load_transit(raw: DataFrame, wh: Warehouse, order_col: str = "_file_order")
     ``raw`` carries ``order_col``, the file position; a station keeps the
     attributes of its first row in file order.
     """
-    seen = Observation("transit_rows")
-    observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    accepted = observed.where(F.col("station_code").isNotNull() & F.col("month").between(1, 12))
+    rows_in = raw.count()
+    accepted = raw.where(F.col("station_code").isNotNull() & F.col("month").between(1, 12))
 
     stations = first_by(accepted, ["station_code"], [order_col], STATION_ATTRS)
     stations = stations.select(natural_key_id(["station_code"]).alias("station_id"), "station_code", *STATION_ATTRS)
     added_station = wh.append_missing(stations, "dim_transport_station", ["station_id"])
-    rows_in = int(seen.get["rows"])
 
     months = accepted.select("year", "month").distinct()
     added_time = wh.append_missing(time_rows(months), "dim_time", ["time_id"])
@@ -163,12 +161,11 @@ SCHOOL_ATTRS = ["school_type", "zone", "cluster", "address", "postal_code", "lat
 
 def load_schools(raw: DataFrame, wh: Warehouse, order_col: str = "_file_order") -> LoadResult:
     """Load the school dimension (keyed by exact name) and the yearly enrolment fact."""
-    seen = Observation("school_rows")
-    named = raw.observe(seen, F.count(F.lit(1)).alias("rows")).where(F.col("school_name").isNotNull())
+    rows_in = raw.count()
+    named = raw.where(F.col("school_name").isNotNull())
     schools = first_by(named, ["school_name"], [order_col], SCHOOL_ATTRS)
     schools = schools.select(natural_key_id(["school_name"]).alias("school_id"), "school_name", *SCHOOL_ATTRS)
     added = wh.append_missing(schools, "dim_school", ["school_id"])
-    rows_in = int(seen.get["rows"])
     fact = named.select(
         natural_key_id(["school_name"]).alias("school_id"),
         "school_name",

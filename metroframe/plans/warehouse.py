@@ -262,7 +262,8 @@ UNION ALL SELECT '_total', sum(row_count)::BIGINT, CAST(count(*) AS INTEGER) FRO
 SCD_APPLY_SQL = """
 WITH mon AS (
   SELECT station_code, year, month,
-         min({'n': station_name, 'l': line_name, 'c': line_color}) AS a
+         first({'n': station_name, 'l': line_name, 'c': line_color}
+               ORDER BY station_name NULLS FIRST, line_name NULLS FIRST, line_color NULLS FIRST) AS a
   FROM transit_usage_raw WHERE station_code IS NOT NULL GROUP BY station_code, year, month),
 chg AS (
   SELECT *, lag(a) OVER (PARTITION BY station_code ORDER BY year, month) AS prev FROM mon),

@@ -352,3 +352,12 @@ def pivot_mean(df: DataFrame, row_key: str, column_key: str, value: str, columns
     Passing the column values avoids the extra job Spark runs to find them.
     """
     return df.groupBy(row_key).pivot(column_key, columns).agg(F.avg(value))
+
+
+def latest_rows(df: DataFrame, order: list[str], n: int | None = None) -> DataFrame:
+    """Rows newest first by ``order`` (all descending); the first ``n`` when given.
+
+    An ordered limit keeps ``n`` rows per task before merging.
+    """
+    ordered = df.orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return ordered if n is None else ordered.limit(n)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +50,3 @@ def url_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh.write(records, "url_records", mode="append")
     wh.write(report, "url_report")
     return wh.read("url_report")
-
-
-def path_of(root: str, name: str) -> str:
-    return os.path.join(root, name)

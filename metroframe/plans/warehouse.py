@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from metroframe.operators import quality
 from metroframe.operators import warehouse as w
+from metroframe.operators.marts import latest_rows
+from metroframe.plans.steps import Step, run_steps
 from metroframe.session import run_dir
 from metroframe.sources.tables import read_in_file_order, read_table
 from metroframe.sources.warehouse import Warehouse
@@ -86,9 +88,19 @@ def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Full load in order, then validation; one logged row per step."""
-    from metroframe.plans.steps import Step, run_steps
-
     wh = new_warehouse(spark, "warehouse_run")
+    return run_warehouse(spark, folder, wh).select("step_order", "step_name", "status", "rows_processed", "error_message")
+
+
+def pipeline_history(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """The newest ``n`` run-log rows after a full warehouse run, newest first."""
+    wh = new_warehouse(spark, "pipeline_history")
+    run_warehouse(spark, folder, wh)
+    return latest_rows(wh.read("pipeline_runs"), ["finished_at", "step_order"], n)
+
+
+def run_warehouse(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Run the warehouse load steps into ``wh`` and append their log rows to its run log."""
     loads = ["load_resale", "load_transit", "load_population", "load_schools", "load_energy", "load_feedback"]
     steps = [
         Step("load_resale", lambda: _load_resale(spark, folder, wh).rows_in),
@@ -101,8 +113,7 @@ def warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
         Step("load_feedback", lambda: w.load_feedback(read_table(spark, folder, "feedback_raw"), wh).rows_in),
         Step("validate", lambda: wh.write(validation_suite(spark, folder), "validation_results"), depends_on=loads),
     ]
-    log = run_steps(spark, steps, wh)
-    return log.select("step_order", "step_name", "status", "rows_processed", "error_message")
+    return run_steps(spark, steps, wh)
 
 
 def sales_star_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,45 @@ def test_partition_reload_replaces_one_month(spark, tmp_folder):
     back = files.read_partitioned(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert back.where(F.col("month").isNull()).count() == 1
+
+
+def _workbook(rows):
+    """A minimal .xlsx made up for the test: shared strings for text, numbers inline."""
+    import io
+    import zipfile
+    strings, cells_xml = [], []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, v in enumerate(row):
+            ref = f"{chr(65 + c)}{r}"
+            if v is None:
+                continue
+            if isinstance(v, str):
+                strings.append(v)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+            else:
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+        cells_xml.append(f'<row r="{r}">{"".join(cells)}</row>')
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                                      f'<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(f"<si><t>{s}</t></si>" for s in strings)
+                   + "</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{"".join(cells_xml)}</sheetData>'
+                                               "</worksheet>")
+    return buf.getvalue()
+
+
+def test_workbook_first_sheet(spark, tmp_folder):
+    write(tmp_folder, "book.xlsx", _workbook([["name", "count", "code"], ["a", 3, "012"], ["b", 5, None],
+                                             [None, None, None]]))
+    df = files.load_file(spark, os.path.join(tmp_folder, "book.xlsx"))
+    got = sorted((r["name"], r["count"], r["code"]) for r in df.collect())
+    assert dict(df.dtypes)["count"] == "bigint" and dict(df.dtypes)["code"] == "string"
+    assert got == [("a", 3, "012"), ("b", 5, None)]

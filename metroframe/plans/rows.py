@@ -158,3 +158,15 @@ SELECT *, (SELECT count(*) FROM q) > 500 AS truncated FROM q ORDER BY record_id
 PARTITION_RELOAD_SQL = "SELECT * FROM resale_raw"
 
 FORMAT_CONVERT_SQL = "SELECT * FROM school_raw"
+
+DEDUPE_FIRST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM transit_usage_raw),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_code ORDER BY year, month, station_name NULLS FIRST,
+             line_name NULLS FIRST, line_color NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
+             opening_year NULLS FIRST, is_interchange NULLS FIRST, tap_in_count NULLS FIRST, tap_out_count NULLS FIRST,
+             peak_hour_pct NULLS FIRST) AS rn
+      FROM d WHERE station_code IS NOT NULL)
+SELECT station_name, station_code, line_name, line_color, latitude, longitude, opening_year, is_interchange, year, month,
+       tap_in_count, tap_out_count, peak_hour_pct FROM r WHERE rn = 1
+UNION ALL SELECT * FROM d WHERE station_code IS NULL
+"""

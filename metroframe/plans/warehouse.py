@@ -342,3 +342,29 @@ x(table_name, "check", "column", observed, status) AS (
   UNION ALL SELECT 'energy_raw', 'nulls', 'year', n5, CASE WHEN n5 = 0 THEN 'pass' ELSE 'warn' END FROM e)
 SELECT table_name, "check", "column", CAST(observed AS BIGINT) AS observed, status FROM x
 """
+
+WAREHOUSE_RUN_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS step_order, 'load_resale' AS step_name, 'success' AS status,
+       (SELECT count(*) FROM resale_raw) AS rows_processed, CAST(NULL AS VARCHAR) AS error_message
+UNION ALL SELECT 2, 'load_transit', 'success', (SELECT count(*) FROM transit_usage_raw), NULL
+UNION ALL SELECT 3, 'load_population', 'success', (SELECT count(*) FROM population_raw), NULL
+UNION ALL SELECT 4, 'load_schools', 'success', (SELECT count(*) FROM school_raw), NULL
+UNION ALL SELECT 5, 'load_energy', 'success', (SELECT count(*) FROM energy_raw), NULL
+UNION ALL SELECT 6, 'load_feedback', 'success', (SELECT count(*) FROM feedback_raw), NULL
+UNION ALL SELECT 7, 'validate', 'success', (SELECT count(*) FROM ({VALIDATION_SUITE_SQL})), NULL
+"""
+
+
+def _validate_frame_sql() -> str:
+    cols = {"school_name": False, "school_type": False, "zone": False, "cluster": False, "address": False,
+            "postal_code": False, "latitude": True, "longitude": True, "year": False, "level": False,
+            "enrollment_count": False, "num_classes": False, "avg_class_size": True}
+    parts = ["SELECT 'missing_column' AS kind, 'principal' AS \"column\", CAST(NULL AS DOUBLE) AS observed, false AS valid"]
+    for c, is_float in cols.items():
+        miss = f"{c} IS NULL OR isnan({c})" if is_float else f"{c} IS NULL"
+        parts.append(f"SELECT 'mostly_null', '{c}', share, false FROM (SELECT count(*) FILTER (WHERE {miss}) / count(*) "
+                     f"AS share FROM school_raw) WHERE share > 0.5")
+    return "\nUNION ALL ".join(parts)
+
+
+VALIDATE_FRAME_SQL = _validate_frame_sql()

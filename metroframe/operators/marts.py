@@ -240,24 +240,35 @@ FROM resale_raw GROUP BY town HAVING count(*) > 1000
 """
 
 
-def rank_in_group(resale: DataFrame) -> DataFrame:
+def rank_in_group(resale: DataFrame, buckets: int = 64) -> DataFrame:
     """Each sale's price rank within its town, beside the town's mean price.
 
-    Rank is 1 + the number of sales in the town with a strictly higher price.
-    It is computed on distinct (town, price) pairs, whose count is bounded by
-    the price grid rather than by the number of sales, and joined back on
-    both keys, so a town holding a large share of the sales is spread over
-    many tasks instead of being sorted in one.
+    Rank is 1 + the number of sales in the town with a strictly higher price
+    (null prices after all others).  It is computed on distinct (town, price)
+    pairs: each town's distinct prices are split into ``buckets`` ranges by
+    sketch quantile boundaries, ranked inside their range, and offset by the
+    counts of the higher ranges.  The result is exact, and a town holding a
+    large share of the sales spreads over many tasks; the ranks are joined
+    back on both keys.
     """
     pairs = resale.groupBy("town", "resale_price").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy("town").orderBy(F.col("resale_price").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = pairs.select(
-        F.col("town").alias("_town"),
-        F.col("resale_price").alias("_price"),
-        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("price_rank"),
-    )
+    cuts = (pairs.where(F.col("resale_price").isNotNull()).groupBy("town")
+            .agg(F.percentile_approx("resale_price", [i / buckets for i in range(1, buckets)], 1000).alias("_cuts"))
+            .withColumnRenamed("town", "_ctown"))
+    price = F.col("resale_price")
+    higher_cuts = F.size(F.filter(F.array_distinct(F.col("_cuts")), lambda c: c > price))
+    bucketed = pairs.join(cuts, pairs["town"].eqNullSafe(cuts["_ctown"]), "left").select(
+        "town", "resale_price", "_n",
+        F.when(price.isNull(), F.lit(buckets + 1)).otherwise(F.coalesce(higher_cuts, F.lit(0))).alias("_b"))
+    totals = bucketed.groupBy("town", "_b").agg(F.sum("_n").alias("_t"))
+    offsets = totals.select("town", "_b", F.coalesce(F.sum("_t").over(
+        Window.partitionBy("town").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("town", "_b").orderBy(F.col("resale_price").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = bucketed.select("town", "resale_price", "_b", F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_in"))
+    ranks = ranked.join(offsets, [ranked["town"].eqNullSafe(offsets["town"]), ranked["_b"] == offsets["_b"]]).select(
+        ranked["town"].alias("_town"), F.col("resale_price").alias("_price"),
+        (F.col("_off") + F.col("_in") + 1).cast("int").alias("price_rank"))
     means = resale.groupBy("town").agg(F.avg("resale_price").alias("town_avg")).withColumnRenamed("town", "_mtown")
     rows = resale.select("record_id", "town", "resale_price")
     joined = rows.join(

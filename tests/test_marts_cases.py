@@ -124,3 +124,12 @@ def test_filter_project_pushes_to_scan(spark, odd_resale, tmp_folder):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "resale_price" in plan
     assert q.count() == 4
+
+
+def test_rank_in_group_bucket_offsets(spark):
+    rows = [(i, "2024-01", "HOT" if i % 4 else "COLD", "4 ROOM", "1", "S", "01", 90.0, "M", 2000, None,
+             float((i * 37) % 23) * 1000 if i % 11 else None) for i in range(1, 200)]
+    df = resale(spark, rows)
+    expected = duck_query(marts.RANK_IN_GROUP_SQL, frames={"resale_raw": df.toPandas()})
+    for buckets in (2, 5, 64):
+        assert_same(marts.rank_in_group(df, buckets=buckets), expected)

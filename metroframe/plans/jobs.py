@@ -1,8 +1,8 @@
 """Materialisation jobs: land raw tables, then build marts, assets and SQL models from them.
 
 Each job writes into a fresh run folder and reports one row per table with the
-rows written (counted by an observation during the write, not by a second
-scan).  A table whose upstream failed is not written.
+rows written (counted from the written files' footers, not by a second scan
+of the data).  A table whose upstream failed is not written.
 """
 
 from __future__ import annotations
@@ -143,13 +143,15 @@ def elt_sync(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark, "elt")
     rows = []
     seq = 0
+    discovered = []
     for stream, table in STREAMS.items():
         source = read_table(spark, folder, table)
-        discovered_types(source.schema)
+        discovered += [(stream, i, c, k) for i, (c, k) in enumerate(discovered_types(source.schema).items())]
         messages = files.record_envelope(source, stream)
         loaded = wh.write(files.load_records(messages, source.schema), f"raw_{stream}")
         seq += 1
         rows.append((seq, "stream", stream, loaded))
+    wh.write(spark.createDataFrame(discovered, "stream string, ordinal int, column string, type string"), "stream_schemas")
     for name, sql, deps in STAGING_MODELS:
         seq += 1
         try:

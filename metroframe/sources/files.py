@@ -58,17 +58,15 @@ def format_round_trip(df: DataFrame, folder: str) -> DataFrame:
     return read_csv_typed(spark, csv_dir, df.schema)
 
 
-def partition_reload(df: DataFrame, path: str, partition: str, value: str | None = None) -> int:
+def partition_reload(df: DataFrame, path: str, partition: str, value: str | None = None) -> None:
     """Write ``df`` partitioned by ``partition``; with ``value``, replace only that partition.
 
     Uses dynamic partition overwrite, so a reload of one month rewrites that
     month's folder and leaves the others untouched.
     """
     writer_df = df if value is None else df.where(F.col(partition) == value)
-    mode = "overwrite"
-    (writer_df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if value is not None else "static")
+    (writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if value is not None else "static")
      .partitionBy(partition).parquet(path))
-    return 0
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -36,11 +36,12 @@ class Warehouse:
         return self.read(name).count() if self.exists(name) else 0
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as table ``name``; returns the number of rows written."""
-        before = self.count(name) if mode == "append" else 0
+        """Write ``df`` as table ``name``; returns the number of rows in the table afterwards, less those before an append."""
+        before = self.count(name) if mode == "append" or partition_by else 0
         writer = df.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Overwriting a partitioned table replaces only the partitions present in ``df``.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
         return self.count(name) - before
 

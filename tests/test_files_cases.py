@@ -33,6 +33,7 @@ def test_semicolon_file_is_sniffed(spark, tmp_folder):
 
 
 def test_ragged_lines_are_skipped(spark, tmp_folder):
+    # Deliberately malformed rows made up for the test.
     path = write(tmp_folder, "ragged.csv", b"a,b,c\n1,2,3\n4,5\n6,7,8,9\n10,11,12\n")
     df = files.load_file(spark, path)
     assert df.columns == ["a", "b", "c"]

@@ -11,6 +11,7 @@ from metroframe.sources import web
 SCHEMA = "page_id long, url string, fetched_at timestamp, status int, content_type string, body string"
 T0 = dt.datetime(2024, 1, 1)
 
+# A page made up for the test, with deliberately broken markup (unclosed cells, a script).
 PAGE = """<html><body><nav><a href='/datasets'>Nav</a></nav><main><h1>Title</h1>
 <p>See <a href='../archive/x.html'> the <b>archive</b> </a> and <a href='/datasets/1'>one</a>,
 <a href='/datasets/1'>again</a>, <a href='mailto:a@b.example'>mail</a>, <a href='#top'>top</a>.</p>

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from metroframe.sources import web
 
@@ -66,3 +67,20 @@ def test_json_records_under_result_and_root(spark, pages):
 def test_known_domain(spark, pages):
     got = {r["page_id"]: (r["host"], r["known"]) for r in web.known_domain(pages, ["data.example"]).collect()}
     assert got[1] == ("data.example", True) and got[5] == ("files.example", False)
+
+
+def test_url_fetch_and_load_with_given_fetcher(spark):
+    from metroframe.sources import urls
+
+    # Responses made up for the test; no request leaves the process.
+    bodies = {"https://h.example/a.json": (200, "application/json", '{"data": [{"k": 1}, {"k": 2}]}'),
+              "https://h.example/b.csv": (200, "text/csv", "x,y\n1,2\n3,4\n"),
+              "https://h.example/c": (500, None, None)}
+    urls_df = spark.createDataFrame([(u,) for u in [*bodies, "ftp://h.example/d"]], "url string")
+    responses = urls.fetch(urls_df, lambda u: bodies[u]).withColumn("page_id", F.monotonically_increasing_id())
+    records, report = urls.load_responses(responses)
+    got = {r["url"]: (r["format"], r["rows_loaded"], r["error"]) for r in report.collect()}
+    assert got["https://h.example/a.json"] == ("json", 2, None)
+    assert got["https://h.example/b.csv"] == ("csv", 2, None)
+    assert got["https://h.example/c"][2] == "fetch failed" and got["ftp://h.example/d"][2] == "fetch failed"
+    assert records.count() == 4

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metroframe.operators import marts, rows
 
-from conftest import assert_same, duck_query, rows_of
+from helpers import assert_same, duck_query, rows_of
 
 RESALE_SCHEMA = ("record_id long, month string, town string, flat_type string, block string, street_name string, "
                  "storey_range string, floor_area_sqm double, flat_model string, lease_commence_date int, "

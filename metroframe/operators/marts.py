@@ -204,15 +204,29 @@ FROM pt
 """
 
 
-def station_rank(usage: DataFrame) -> DataFrame:
-    """Stations ranked by total trips, highest first, gaps after ties, null totals last.
+def rank_desc(df: DataFrame, value: str, name: str = "rank", buckets: int = 64) -> DataFrame:
+    """SQL ``RANK()`` by ``value`` descending (nulls last, sharing one rank) without a global window.
 
-    The ranking window runs after aggregation to one row per station, so its
-    single ordered partition holds stations, not tap records.
+    Rows are split into value ranges by sketch quantile boundaries; a rank
+    is the number of rows in higher ranges (a table of ``buckets`` totals)
+    plus the rank inside its own range.
     """
+    v = F.col(value)
+    cuts = df.agg(F.percentile_approx(v, [i / buckets for i in range(1, buckets)], 1000)).first()[0] or []
+    edges = F.array(*[F.lit(c) for c in sorted(set(cuts))]) if cuts else F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
+    bucketed = df.withColumn("_b", F.when(v.isNull(), F.lit(buckets + 1)).otherwise(F.size(F.filter(edges, lambda c: c > v))))
+    totals = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_t"))
+    offsets = totals.select("_b", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    inside = F.rank().over(Window.partitionBy("_b").orderBy(v.desc_nulls_last()))
+    return (bucketed.withColumn("_in", inside).join(F.broadcast(offsets), "_b")
+            .withColumn(name, (F.col("_off") + F.col("_in")).cast("int")).drop("_b", "_in", "_off"))
+
+
+def station_rank(usage: DataFrame) -> DataFrame:
+    """Stations ranked by total trips, highest first, gaps after ties, null totals last."""
     totals = usage.groupBy("station_name", "station_code", "line_name").agg(F.sum(_trips()).alias("total_trips"))
-    w = Window.orderBy(F.col("total_trips").desc_nulls_last())
-    return totals.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_desc(totals, "total_trips").select("station_name", "station_code", "line_name", "total_trips", "rank")
 
 
 STATION_RANK_SQL = """

@@ -133,3 +133,12 @@ def test_rank_in_group_bucket_offsets(spark):
     expected = duck_query(marts.RANK_IN_GROUP_SQL, frames={"resale_raw": df.toPandas()})
     for buckets in (2, 5, 64):
         assert_same(marts.rank_in_group(df, buckets=buckets), expected)
+
+
+def test_rank_desc_matches_sql_rank(spark):
+    rows = [(i, float((i * 7) % 13) if i % 9 else None) for i in range(1, 120)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    expected = duck_query("SELECT id, v, CAST(rank() OVER (ORDER BY v DESC NULLS LAST) AS INTEGER) AS rank FROM t",
+                          frames={"t": df.toPandas()})
+    for buckets in (2, 4, 64):
+        assert_same(marts.rank_desc(df, "v", buckets=buckets).select("id", "v", "rank"), expected)

@@ -140,3 +140,9 @@ def test_workbook_first_sheet(spark, tmp_folder):
     got = sorted((r["name"], r["count"], r["code"]) for r in df.collect())
     assert dict(df.dtypes)["count"] == "bigint" and dict(df.dtypes)["code"] == "string"
     assert got == [("a", 3, "012"), ("b", 5, None)]
+
+
+def test_csv_with_byte_order_mark(spark, tmp_folder):
+    path = write(tmp_folder, "bom.csv", "﻿name,n\nA,1\n".encode("utf-8"))
+    df = files.load_file(spark, path)
+    assert df.columns == ["name", "n"] and df.first()["n"] == 1

@@ -155,7 +155,16 @@ def page_links(pages: DataFrame, pattern: str | None = None, cap: int = 100) ->
 # --- visible text ------------------------------------------------------------------------
 
 
-def _blocks(limit: int):
+def matches(node: Node, selector: str) -> bool:
+    """Whether an element matches a tag (``p``), class (``.note``) or id (``#main``) selector."""
+    if selector.startswith("."):
+        return selector[1:] in (node.attrs.get("class") or "").split()
+    if selector.startswith("#"):
+        return node.attrs.get("id") == selector[1:]
+    return node.tag == selector.lower()
+
+
+def _blocks(limit: int, selector: str | None = None):
     def run(batches):
         for b in batches:
             out = []
@@ -168,8 +177,8 @@ def _blocks(limit: int):
                         break
                 scope = scope or root
                 pos = 0
-                for node in scope.iter(SKIPPED):
-                    if node.tag in BLOCKS:
+                for node in (root if selector else scope).iter(SKIPPED):
+                    if (matches(node, selector) if selector else node.tag in BLOCKS):
                         t = collapse(node.text(SKIPPED))
                         if t:
                             out.append((r.page_id, pos, t))
@@ -180,9 +189,13 @@ def _blocks(limit: int):
     return run
 
 
-def page_text(pages: DataFrame, limit: int = 200) -> DataFrame:
-    """Visible text blocks (p, li, h1-h4, td, th) of the main content, scripts and navigation removed."""
-    return html_pages(pages).mapInPandas(_blocks(limit), "page_id long, position int, text string")
+def page_text(pages: DataFrame, limit: int = 200, selector: str | None = None) -> DataFrame:
+    """Visible text blocks (p, li, h1-h4, td, th) of the main content, scripts and navigation removed.
+
+    With a ``selector`` (tag, ``.class`` or ``#id``), the blocks are the
+    matching elements anywhere in the page instead.
+    """
+    return html_pages(pages).mapInPandas(_blocks(limit, selector), "page_id long, position int, text string")
 
 
 # --- tables ---------------------------------------------------------------------------------

@@ -84,3 +84,8 @@ def test_url_fetch_and_load_with_given_fetcher(spark):
     assert got["https://h.example/b.csv"] == ("csv", 2, None)
     assert got["https://h.example/c"][2] == "fetch failed" and got["ftp://h.example/d"][2] == "fetch failed"
     assert records.count() == 4
+
+
+def test_page_text_selector(spark, pages):
+    got = [r["text"] for r in web.page_text(pages, 200, "h1").collect()]
+    assert got == ["Title"]

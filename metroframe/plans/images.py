@@ -15,14 +15,17 @@ def _images(spark, folder):
 
 
 def image_preprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Grey 64 x 64 pixel statistics per image."""
     return im.preprocess_stats(_images(spark, folder), 64)
 
 
 def image_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge and blur variants per image."""
     return im.filters(_images(spark, folder), 64, 2.0)
 
 
 def color_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel histograms per image."""
     return im.channel_histograms(_images(spark, folder), 8)
 
 
@@ -41,8 +44,10 @@ def scene_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def color_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Colour features per RGB image."""
     return im.color_features(_images(spark, folder))
 
 
 def image_augment(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven augmented variants per image."""
     return im.augment(_images(spark, folder))

@@ -32,6 +32,7 @@ def materialize(spark: SparkSession, wh: Warehouse, tables: list[tuple[str, Call
 
 
 def housing_marts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land resales and build the monthly and town marts."""
     wh = new_warehouse(spark, "housing_job")
     return materialize(spark, wh, [
         ("raw_resale", lambda: read_table(spark, folder, "resale_raw"), []),
@@ -41,6 +42,7 @@ def housing_marts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transit_marts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land tap counts and build line statistics and station rankings."""
     wh = new_warehouse(spark, "transit_job")
     return materialize(spark, wh, [
         ("raw_transport_usage", lambda: read_table(spark, folder, "transit_usage_raw"), []),
@@ -50,6 +52,7 @@ def transit_marts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def energy_marts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land readings and build the yearly energy mart."""
     wh = new_warehouse(spark, "energy_job")
     return materialize(spark, wh, [
         ("raw_energy", lambda: read_table(spark, folder, "energy_raw"), []),

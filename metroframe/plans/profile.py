@@ -10,59 +10,73 @@ from metroframe.sources.tables import read_table
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every school column."""
     return p.column_profile(read_table(spark, folder, "school_raw"))
 
 
 def describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the numeric resale columns."""
     return p.describe(read_table(spark, folder, "resale_raw"))
 
 
 def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles of resale price per town."""
     return p.describe_approx(read_table(spark, folder, "resale_raw"), "town", "resale_price")
 
 
 def category_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the first numeric column by the first categorical one."""
     return p.category_means(read_table(spark, folder, "resale_raw"))
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width price bins per flat type."""
     return p.histogram(read_table(spark, folder, "resale_raw"), "resale_price", bins=30, by="flat_type")
 
 
 def scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded sample of (area, price) points for a scatter chart."""
     return p.scatter_sample(read_table(spark, folder, "resale_raw"), "floor_area_sqm", "resale_price", "town",
                             "record_id", n=2000, seed=42)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations between the numeric school columns."""
     return p.correlation_matrix(read_table(spark, folder, "school_raw"))
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequencies of course module names."""
     return p.value_counts(read_table(spark, folder, "feedback_raw"), "module_name")
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Resale prices outside 1.5 IQR of their flat type."""
     return p.iqr_outliers(read_table(spark, folder, "resale_raw"), "flat_type", "resale_price", "record_id")
 
 
 def shape_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution shape of resale price per flat type."""
     return p.shape_stats(read_table(spark, folder, "resale_raw"), "flat_type", "resale_price")
 
 
 def two_sample_t(spark: SparkSession, folder: str) -> DataFrame:
+    """t test of 4-room against 5-room prices."""
     return p.two_sample_t(spark, read_table(spark, folder, "resale_raw"), "flat_type", "resale_price", "4 ROOM", "5 ROOM")
 
 
 def chi_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Independence test of town and flat type."""
     return p.chi_square(read_table(spark, folder, "resale_raw"), "town", "flat_type")
 
 
 def spearman(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman correlations between the numeric school columns."""
     return p.spearman(read_table(spark, folder, "school_raw"))
 
 
 def bootstrap_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap means of resale price (200 replicates)."""
     df = read_table(spark, folder, "resale_raw")
     position = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return p.bootstrap_means(df, "resale_price", replicates=200, seed=42, row_id=position)

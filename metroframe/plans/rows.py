@@ -16,6 +16,7 @@ from metroframe.sources.tables import read_table
 
 
 def filter_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected resale columns under a compound filter."""
     cond = ((F.col("flat_type").isin("4 ROOM", "5 ROOM") & (F.col("resale_price") > 500000))
             | F.col("floor_area_sqm").isNull())
     return rows.filter_project(read_table(spark, folder, "resale_raw"),
@@ -23,10 +24,12 @@ def filter_project(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """School rows with enrolment and classes present, all-null columns removed."""
     return rows.drop_nulls(read_table(spark, folder, "school_raw"), ["enrollment_count", "num_classes"])
 
 
 def dedupe_first(spark: SparkSession, folder: str) -> DataFrame:
+    """First row per station code by month."""
     return rows.dedupe_first(read_table(spark, folder, "transit_usage_raw"), "station_code", ["year", "month"])
 
 
@@ -41,6 +44,7 @@ def update_where(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed month, year, lease months and price per area."""
     return rows.coerce_clean(read_table(spark, folder, "resale_raw"))
 
 
@@ -50,6 +54,7 @@ LARGE_FLATS = ["5 ROOM", "EXECUTIVE", "MULTI-GENERATION"]
 
 
 def band_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Price bands and a large-flat flag."""
     df = read_table(spark, folder, "resale_raw")
     return df.select("record_id", rows.band_values(F.col("resale_price"), PRICE_EDGES, PRICE_BANDS).alias("price_band"),
                      rows.flag_members(F.col("flat_type"), LARGE_FLATS).alias("is_large"))
@@ -81,15 +86,18 @@ def console_query(spark: SparkSession, query: str, cap: int = 500) -> DataFrame:
 
 
 def sql_console_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A console query over resale rows, capped at 500 rows."""
     read_table(spark, folder, "resale_raw").createOrReplaceTempView("resale_raw")
     return console_query(spark, "SELECT * FROM resale_raw WHERE town = 'KESTREL RISE' ORDER BY record_id")
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """School rows written as header CSV and read back as text."""
     return files.csv_export(read_table(spark, folder, "school_raw"), os.path.join(run_dir(spark, "csv_export"), "school"))
 
 
 def format_convert(spark: SparkSession, folder: str) -> DataFrame:
+    """School rows through Parquet, JSON Lines and CSV."""
     return files.format_round_trip(read_table(spark, folder, "school_raw"), run_dir(spark, "format_convert"))
 
 
@@ -104,6 +112,7 @@ def partition_reload(spark: SparkSession, folder: str, month: str = "2024-06") -
 
 
 def record_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy readings as record messages with a bookmark."""
     return files.record_envelope(read_table(spark, folder, "energy_raw"), "energy")
 
 

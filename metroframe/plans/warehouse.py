@@ -49,12 +49,14 @@ def resale_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transit_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load tap counts into the station dimension and the usage fact; return the fact."""
     wh = new_warehouse(spark, "transit_load")
     _load_transit(spark, folder, wh)
     return wh.read("fact_transport_usage")
 
 
 def school_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load schools into the school dimension and the enrolment fact; return the fact."""
     wh = new_warehouse(spark, "school_load")
     w.load_schools(read_in_file_order(spark, folder, "school_raw"), wh)
     return wh.read("fact_school_enrollment").select(
@@ -63,18 +65,21 @@ def school_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append typed population rows to the population fact; return the fact."""
     wh = new_warehouse(spark, "population_load")
     w.append_fact(w.typed(read_table(spark, folder, "population_raw"), w.POPULATION_TYPES), wh, "fact_population")
     return wh.read("fact_population")
 
 
 def energy_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append typed energy readings (NaN as null) to the energy fact; return the fact."""
     wh = new_warehouse(spark, "energy_load")
     w.append_fact(w.typed(read_table(spark, folder, "energy_raw"), w.ENERGY_TYPES, nan_as_null=True), wh, "fact_energy")
     return wh.read("fact_energy")
 
 
 def feedback_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append accepted feedback, quarantine the rest; return every row with its verdict."""
     wh = new_warehouse(spark, "feedback_load")
     raw = read_table(spark, folder, "feedback_raw")
     w.load_feedback(raw, wh)
@@ -82,6 +87,7 @@ def feedback_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Integrity checks of the raw tables plus the resale rules."""
     loaders = {t: (lambda t=t: read_table(spark, folder, t)) for t in REQUIRED_COLUMNS}
     return quality.validation_suite(spark, loaders, REQUIRED_COLUMNS, {"resale_raw": quality.resale_domain_rules})
 
@@ -117,12 +123,14 @@ def run_warehouse(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
 
 
 def sales_star_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact joined to its dimensions."""
     wh = new_warehouse(spark, "sales_star")
     _load_resale(spark, folder, wh)
     return w.sales_star_view(wh)
 
 
 def usage_star_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage fact joined to its station and time dimensions."""
     wh = new_warehouse(spark, "usage_star")
     _load_transit(spark, folder, wh)
     return w.usage_star_view(wh)
@@ -176,16 +184,19 @@ def scd_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd_as_of(spark: SparkSession, folder: str, as_of=dt.date(2023, 1, 1)) -> DataFrame:
+    """Station attributes valid on a date."""
     history = w.station_versions(read_table(spark, folder, "transit_usage_raw"))
     return w.as_of(history, as_of)
 
 
 def validate_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame check of the school table against its columns plus one that is absent."""
     df = read_table(spark, folder, "school_raw")
     return quality.validate_frame(spark, df, df.columns + ["principal"])
 
 
 def schema_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-family check of resale columns."""
     expected = {"month": "int", "town": "string", "resale_price": "float", "floor_area_sqm": "float", "postal": "string"}
     return quality.schema_match(spark, read_table(spark, folder, "resale_raw"), expected)
 
@@ -195,6 +206,7 @@ COUNTED_TABLES = ["resale_raw", "transit_usage_raw", "energy_raw", "population_r
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per raw table and in total."""
     return quality.table_counts({t: read_table(spark, folder, t) for t in COUNTED_TABLES})
 
 

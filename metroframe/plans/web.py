@@ -18,14 +18,17 @@ def _pages(spark, folder):
 
 
 def page_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset and archive links per page."""
     return web.page_links(_pages(spark, folder), "datasets|archive", 100)
 
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text blocks per page."""
     return web.page_text(_pages(spark, folder), 200)
 
 
 def html_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory of the data tables on each page."""
     return web.table_inventory(_pages(spark, folder), 20)
 
 
@@ -52,6 +55,7 @@ def api_json_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def known_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Known-publisher flag per fetched URL."""
     return web.known_domain(_pages(spark, folder), KNOWN_DOMAINS)
 
 

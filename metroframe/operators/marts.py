@@ -19,11 +19,6 @@ from metroframe.functions.columns import nan_to_null, round_half_even, round_hal
 SUM_TYPE = "decimal(28,10)"
 
 
-def exact_sum(c: str) -> F.Column:
-    """Sum of a double column over decimals: independent of partitioning."""
-    return F.sum(F.col(c).cast(SUM_TYPE))
-
-
 def exact_mean(c: str | F.Column) -> F.Column:
     """Mean over decimals: the rounding of a mean that lands on a half does not depend on summation order."""
     return F.avg((F.col(c) if isinstance(c, str) else c).cast(SUM_TYPE))

@@ -37,16 +37,21 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run), a fresh folder is made and
-    recorded in the session so later calls agree.
+    Only a local session may leave the setting out: it gets a fresh temporary
+    folder, which its context remembers.  On a cluster every machine has its own
+    temporary folder, so a missing setting is an error there.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="metroframe-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    if path:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(os.path.join(path, "rdd"))
+        return path
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="metroframe-"))
+    return context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

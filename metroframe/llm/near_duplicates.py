@@ -140,25 +140,27 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     members = written(members.join(shared, "band"), "bands")
     found = written(bags(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")), "bags", "none")
 
-    links, clusters, tried, turn = None, members.select("id", F.col("id").alias("component")).distinct(), None, 0
+    links, tried, turn = None, None, 0
+    clusters = members.select("id", F.col("id").alias("component"), F.lit(0).cast("long").alias("degree")).distinct()
     while True:
-        # One member speaks for its cluster in each band, and meets those of two clusters there.
-        speaks = members.join(clusters, "id").groupBy("band", "component").agg(F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("id"))
-        lead = lambda salt: F.min_by("id", F.xxhash64("component", "band", F.lit(salt)))
-        leaders = speaks.groupBy("band").agg(*([F.min("id").alias("l1")] if turn == 0 else [lead(2 * turn).alias("l1"), lead(2 * turn + 1).alias("l2")]), F.count("*").alias("n")).where("n > 1")
-        met = speaks.join(leaders, "band").select("id", F.explode(F.array("l1") if turn == 0 else F.array("l1", "l2")).alias("other")).where("id != other")
+        # In each band one member speaks for its cluster.  It meets the member with the most links so far, as edited
+        # copies are often closer to their source than to each other, and the speaker of another cluster.
+        placed = members.join(clusters, "id")
+        speaks = placed.groupBy("band", "component").agg(F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("id"), F.max(F.struct("degree", (-F.col("id")).alias("minus"))).alias("hub"))
+        other = F.min_by("id", F.xxhash64("component", "band", F.lit(turn)))
+        leaders = speaks.groupBy("band").agg((-F.max("hub")["minus"]).alias("hub"), other.alias("other"), F.count("*").alias("n")).where("n > 1")
+        met = speaks.select("band", "id").join(leaders, "band").select("id", F.explode(F.array("hub", "other") if turn else F.array("hub")).alias("other")).where("id != other")
         pairs = met.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
         pairs = written(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         new = written(similar_pairs(pairs, found, similar), "links")
         tried = pairs if tried is None else tried.union(pairs)
-        joined = new.count()
-        if joined:
-            links = new if links is None else links.union(new)
-            stars = written(connected_components(links), "clusters")
-            clusters = members.select("id").distinct().join(stars, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
         turn += 1
-        if not joined and turn > 1:
+        if not new.count():
             break
+        links = new if links is None else links.union(new)
+        degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+        known = members.select("id").distinct().join(connected_components(links), "id", "left").join(degrees, "id", "left")
+        clusters = written(known.select("id", F.coalesce("component", "id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")), "clusters")
     classes = copies.select("content", F.col("id").alias("first")).join(clusters.withColumnRenamed("id", "first"), "first", "left")
     classes = classes.select("content", F.coalesce("component", "first").alias("class_id"))
     result = every.select("id", "content").join(classes, "content", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))

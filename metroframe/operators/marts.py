@@ -282,7 +282,7 @@ def rank_in_group(resale: DataFrame, buckets: int = 64) -> DataFrame:
     rows = resale.select("record_id", "town", "resale_price")
     joined = rows.join(
         ranks, rows["town"].eqNullSafe(ranks["_town"]) & rows["resale_price"].eqNullSafe(ranks["_price"])
-    ).join(F.broadcast(means), rows["town"].eqNullSafe(means["_mtown"]))
+    ).join(means, rows["town"].eqNullSafe(means["_mtown"]))
     return joined.select("record_id", "town", "resale_price", "price_rank", "town_avg")
 
 

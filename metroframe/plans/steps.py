@@ -41,7 +41,7 @@ def run_steps(spark: SparkSession, steps: list[Step], wh: Warehouse | None = Non
             rows.append((i, step.name, "success", n, None, start, dt.datetime.now(dt.timezone.utc)))
         except Exception as exc:
             status[step.name] = "failed"
-            rows.append((i, step.name, "failed", 0, str(exc)[:1000], start, dt.datetime.now(dt.timezone.utc)))
+            rows.append((i, step.name, "failed", 0, str(exc), start, dt.datetime.now(dt.timezone.utc)))
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     if wh is not None:
         wh.write(log, log_table, mode="append")

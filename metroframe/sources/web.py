@@ -97,6 +97,13 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of unknown kinds, such as ``<![x[y]]>``, are comments to a browser."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
 
 def parse_html(body: str) -> Node:
     builder = TreeBuilder()
@@ -130,7 +137,11 @@ def _anchors(batches):
             for node in root.iter():
                 if node.tag == "a" and "href" in node.attrs:
                     href = node.attrs.get("href") or ""
-                    out.append((r.page_id, pos, urljoin(r.url, href), node.text().strip()))
+                    try:
+                        target = urljoin(r.url, href)
+                    except ValueError:  # not an address, such as an unclosed [
+                        continue
+                    out.append((r.page_id, pos, target, node.text().strip()))
                     pos += 1
         yield pd.DataFrame(out, columns=["page_id", "seq", "url", "text"])
 

@@ -89,3 +89,10 @@ def test_url_fetch_and_load_with_given_fetcher(spark):
 def test_page_text_selector(spark, pages):
     got = [r["text"] for r in web.page_text(pages, 200, "h1").collect()]
     assert got == ["Title"]
+
+
+def test_broken_declarations_and_addresses_leave_the_rest_of_a_page(spark):
+    # A page made up for the test, with a section of an unknown kind and an address that can't be read.
+    body = "<html><body><![foo[x]]><a href='http://[x'>bad</a><a href='/good'>good</a></body></html>"
+    pages = spark.createDataFrame([(1, "https://a.example/", T0, 200, "text/html", body)], SCHEMA)
+    assert [r.url for r in web.page_links(pages).collect()] == ["https://a.example/good"]

@@ -22,6 +22,9 @@ SIMILAR = 0.8
 BANDS, ROWS = 16, 5
 SLOTS = BANDS * ROWS
 SLICE_BYTES = 1_000_000
+#: Documents that meet in one list: about twice this many, and twice these bytes of sequences.
+BLOCK_DOCS, BLOCK_BYTES = 256, 4_000_000
+SLICE_COLUMNS = 4096
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -125,44 +128,83 @@ def similar_pairs(pairs: DataFrame, found: DataFrame, similar: float) -> DataFra
     return map_batches(rows, compare, "a long, b long")
 
 
+def linked_components(cells: DataFrame, similar: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of components that hold similar documents, from ``cells`` of documents (``id``, ``component``, ``bag``)."""
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for cell in batch.column(0):
+            docs = cell.values
+            component = docs.field("component").to_numpy()
+            hashes = [np.frombuffer(bag.as_buffer(), "<u4") for bag in docs.field("bag")]
+            size = np.array([len(h) for h in hashes])
+            doc, joined = np.repeat(np.arange(len(size)), size), np.concatenate(hashes)
+            order = np.argsort(joined, kind="stable")
+            doc, column = doc[order], np.cumsum(np.diff(joined[order], prepend=joined[order[:1]]) != 0)
+            same = np.zeros((len(size), len(size)))
+            # A table of documents by sequences, a slice of the sequences at a time.
+            for first in range(0, int(column[-1]) + 1, SLICE_COLUMNS):
+                i, j = np.searchsorted(column, [first, first + SLICE_COLUMNS])
+                holds = np.zeros((len(size), SLICE_COLUMNS if len(size) > 2 else int(column[j - 1]) - first + 1), np.float32)
+                holds[doc[i:j], column[i:j] - first] = 1
+                same += holds @ holds.T
+            x, y = np.nonzero(same >= similar * (size[:, None] + size[None, :] - same))
+            x, y = component[x], component[y]
+            found.append(np.unique(np.stack([x[x > y], y[x > y]], axis=1), axis=0))
+        pairs = np.concatenate(found)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return map_batches(cells.select("docs"), compare, "a long, b long").distinct()
+
+
+def separate_members(members: DataFrame, clusters: DataFrame, found: DataFrame) -> DataFrame:
+    """Bounded ``docs`` lists in which all documents meet that share a band and are in different ``clusters``.
+
+    The documents outside the largest cluster of a band meet each other and those of that cluster, block by block.
+    """
+    placed = members.select("id", "band").join(clusters, "id").join(found.select("id", F.length("bag").alias("bytes")), "id")
+    sizes = placed.groupBy("band", "component").agg((F.count("*") / BLOCK_DOCS + F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    bands = sizes.groupBy("band").agg(
+        F.max(F.struct("blocks", "component")).alias("main"), F.sum("blocks").alias("blocks"), F.count("*").alias("n")
+    ).where("n > 1")
+    bands = bands.select("band", F.col("main.component").alias("main"), F.ceil("main.blocks").alias("n_main"), F.ceil(F.col("blocks") - F.col("main.blocks")).alias("n_rest"))
+    cells = placed.join(bands, "band").withColumn("inside", F.col("component") == F.col("main"))
+    cells = cells.withColumn("block", F.pmod(F.xxhash64("id"), F.when(F.col("inside"), F.col("n_main")).otherwise(F.greatest("n_rest", F.lit(1)))))
+    # Blocks of the rest count from 0, those of the largest cluster from -1 down.
+    rest = F.sequence(F.lit(0).cast("long"), F.col("n_rest") - 1)
+    main = F.transform(F.sequence(F.lit(1).cast("long"), F.col("n_main")), lambda i: -i)
+    meets = F.when(F.col("inside"), F.transform(rest, lambda r: F.struct((-F.col("block") - 1).alias("x"), r.alias("y")))).otherwise(
+        F.transform(F.concat(main, rest), lambda o: F.struct(F.least(o, F.col("block")).alias("x"), F.greatest(o, F.col("block")).alias("y")))
+    )
+    cells = cells.select("id", "component", "band", F.explode(meets).alias("cell")).join(found, "id")
+    return cells.groupBy("band", "cell").agg(F.collect_list(F.struct("id", "component", "bag")).alias("docs")).where("size(docs) > 1")
+
+
 def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id among its near-duplicates) and ``kept`` for every document.
 
-    Documents without words stay alone, and so does one with a null id.  Within a band, clusters are compared
-    through members that change from round to round, until a round joins none: a group of many copies costs
-    a few comparisons for each member instead of one for each pair.
+    Documents without words stay alone, and so does one with a null id.  All documents of a band are compared with
+    the one that meets most others, which is the source of a group of edited copies where it has one.  Those that
+    are still in different clusters are then compared with each other, so no link between clusters is missed.
     """
     every = written(sketches(docs), "sketches")
     copies = every.where("content IS NOT NULL AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     copies = written(copies, "distinct-documents")
     members = copies.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written(members.join(shared, "band"), "bands")
-    found = written(bags(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")), "bags", "none")
-
-    links, tried, turn = None, None, 0
-    clusters = members.select("id", F.col("id").alias("component"), F.lit(0).cast("long").alias("degree")).distinct()
-    while True:
-        # In each band one member speaks for its cluster.  It meets the member with the most links so far, as edited
-        # copies are often closer to their source than to each other, and the speaker of another cluster.
-        placed = members.join(clusters, "id")
-        speaks = placed.groupBy("band", "component").agg(F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("id"), F.max(F.struct("degree", (-F.col("id")).alias("minus"))).alias("hub"))
-        other = F.min_by("id", F.xxhash64("component", "band", F.lit(turn)))
-        leaders = speaks.groupBy("band").agg((-F.max("hub")["minus"]).alias("hub"), other.alias("other"), F.count("*").alias("n")).where("n > 1")
-        met = speaks.select("band", "id").join(leaders, "band").select("id", F.explode(F.array("hub", "other") if turn else F.array("hub")).alias("other")).where("id != other")
-        pairs = met.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-        pairs = written(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        new = written(similar_pairs(pairs, found, similar), "links")
-        tried = pairs if tried is None else tried.union(pairs)
-        turn += 1
-        if not new.count():
-            break
-        links = new if links is None else links.union(new)
-        degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-        known = members.select("id").distinct().join(connected_components(links), "id", "left").join(degrees, "id", "left")
-        clusters = written(known.select("id", F.coalesce("component", "id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")), "clusters")
+    members = written(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "bands")
+    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
+    found = written(bags(docs.join(reach.select(F.col("id").alias("doc_id")), "doc_id")), "bags", "none")
+
+    hubs = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("hub"))
+    met = members.join(hubs, "band").where("id != hub")
+    pairs = met.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
+    near = connected_components(similar_pairs(pairs, found, similar))
+    clusters = written(reach.select("id").join(near, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "clusters")
+    joined = connected_components(linked_components(separate_members(members, clusters, found), similar))
+    clusters = clusters.join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole")), "component", "left")
+
     classes = copies.select("content", F.col("id").alias("first")).join(clusters.withColumnRenamed("id", "first"), "first", "left")
-    classes = classes.select("content", F.coalesce("component", "first").alias("class_id"))
+    classes = classes.select("content", F.coalesce("whole", "component", "first").alias("class_id"))
     result = every.select("id", "content").join(classes, "content", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 

@@ -250,13 +250,16 @@ def two_sample_t(spark: SparkSession, df: DataFrame, group: str, value: str, a:
 def chi_square(df: DataFrame, row: str, column: str) -> DataFrame:
     """Contingency table over the full grid of observed values, with the independence test.
 
-    The grid comes from a pivot (one output column per observed ``column``
-    value, a bounded list) filled with zeros and unpivoted again.
+    Each ``row`` value gets a cell for every observed ``column`` value, with
+    zero where the two never occur together.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).select(row, column)
     levels = [r[0] for r in kept.select(column).distinct().orderBy(column).collect()]
-    wide = kept.groupBy(row).pivot(column, levels).count().fillna(0, subset=levels)
-    grid = wide.unpivot([row], levels, column, "observed").withColumn("observed", F.col("observed").cast("long"))
+    pairs = kept.groupBy(row, column).agg(F.count("*").alias("observed"))
+    counts = pairs.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, "observed"))).alias("counts"))
+    every = F.array(*[F.lit(v) for v in levels]).cast(T.ArrayType(kept.schema[column].dataType))
+    grid = counts.select(row, F.explode(every).alias(column), "counts").select(
+        row, column, F.coalesce(F.try_element_at("counts", F.col(column)), F.lit(0)).alias("observed"))
     by_row = Window.partitionBy(row)
     by_col = Window.partitionBy(column)
     everything = Window.partitionBy()

@@ -93,13 +93,13 @@ def validation_suite(
     for table, load in loaders.items():
         try:
             df = load()
-            df.schema
+            checks = table_integrity(df, table, required.get(table, []))
+            if rules and table in rules:
+                checks = checks.unionByName(rules[table](df, table))
+            # A damaged file shows only when it is read; the result has a row for each check.
+            parts.append(spark.createDataFrame(checks.collect(), checks.schema))
         except Exception as exc:
             parts.append(read_error(spark, table, str(exc)))
-            continue
-        parts.append(table_integrity(df, table, required.get(table, [])))
-        if rules and table in rules:
-            parts.append(rules[table](df, table))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroframe.operators import marts
+from metroframe.plans.rows import read_only_sql
 from metroframe.plans.steps import Step, run_steps
 from metroframe.plans.warehouse import new_warehouse
 from metroframe.sources import files
@@ -130,15 +131,16 @@ def run_sql_model(spark: SparkSession, wh: Warehouse, name: str, sql: str, depen
     """Run a read-only SQL model over loaded tables and replace its table with the result.
 
     Every dependency must already be a loaded table; a missing one, or a
-    failing query, stores nothing and raises.
+    failing query, stores nothing and raises.  The model runs in a session of
+    its own, which has no views but its dependencies.
     """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     for dep in depends_on:
         if not wh.exists(dep):
             raise LookupError(f"model {name}: dependency {dep} has not been loaded")
-        wh.read(dep).createOrReplaceTempView(dep)
-    result = spark.sql(sql)
-    result.schema
-    return wh.write(result, name, mode="overwrite")
+        session.read.parquet(wh.path(dep)).createOrReplaceTempView(dep)
+    return wh.write(read_only_sql(session, sql), name, mode="overwrite")
 
 
 def elt_sync(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,20 +68,28 @@ def table_preview(spark: SparkSession, folder: str, limit: int | None = 100) ->
     return ordered if limit is None else ordered.limit(limit)
 
 
-READ_ONLY = re.compile(r"^\s*(select|with|describe|desc)\b", re.IGNORECASE)
+def read_only_sql(spark: SparkSession, query: str) -> DataFrame:
+    """The result of a single statement that only reads; any other is refused before it runs.
+
+    Spark's grammar has no place for a write inside brackets, so a query that
+    parses there can't write.  DESCRIBE doesn't parse there, but never writes.
+    """
+    body = query.strip().rstrip("; \n")
+    if not re.match(r"desc(ribe)?\b", body, re.IGNORECASE):
+        try:
+            spark.sql(f"SELECT * FROM (\n{body}\n)")
+        except ParseException as error:
+            raise PermissionError("only single read-only statements (SELECT, WITH, DESCRIBE) are allowed") from error
+    return spark.sql(body)
 
 
 def console_query(spark: SparkSession, query: str, cap: int = 500) -> DataFrame:
     """A read-only query's first ``cap`` rows with a ``truncated`` flag.
 
-    Statements that do not start with SELECT, WITH or DESCRIBE, or that hold
-    more than one statement, are refused.  The limit stays inside the plan,
-    so at most ``cap + 1`` rows are ever produced to decide truncation.
+    The limit stays inside the plan, so at most ``cap + 1`` rows are ever
+    produced to decide truncation.
     """
-    body = query.strip().rstrip(";")
-    if not READ_ONLY.match(body) or ";" in body:
-        raise PermissionError("only single read-only statements (SELECT, WITH, DESCRIBE) are allowed")
-    result = spark.sql(body)
+    result = read_only_sql(spark, query)
     truncated = result.limit(cap + 1).count() > cap
     return result.limit(cap).withColumn("truncated", F.lit(truncated))
 

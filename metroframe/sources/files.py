@@ -167,7 +167,7 @@ def tolerant_csv(spark: SparkSession, path: str) -> DataFrame:
     def read(mode: str, sep: str = ",") -> DataFrame:
         df = spark.read.options(**base).option("mode", mode).option("sep", sep).csv(path)
         df.schema
-        return keep_leading_zeros(spark, path, df, sep)
+        return keep_leading_zeros(spark, path, df, sep, mode)
 
     try:
         df = read("FAILFAST")
@@ -188,7 +188,7 @@ def tolerant_csv(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def keep_leading_zeros(spark: SparkSession, path: str, df: DataFrame, sep: str) -> DataFrame:
+def keep_leading_zeros(spark: SparkSession, path: str, df: DataFrame, sep: str, mode: str) -> DataFrame:
     """Re-read as text any inferred numeric column whose text has a leading zero (codes such as postal codes)."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType))]
     if not numeric:
@@ -199,7 +199,7 @@ def keep_leading_zeros(spark: SparkSession, path: str, df: DataFrame, sep: str)
     if not as_text:
         return _widen_ints(df)
     schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in as_text else f.dataType) for f in df.schema])
-    return _widen_ints(spark.read.options(**CSV_OPTIONS).option("sep", sep).schema(schema).csv(path))
+    return _widen_ints(spark.read.options(**CSV_OPTIONS).option("mode", mode).option("sep", sep).schema(schema).csv(path))
 
 
 def _widen_ints(df: DataFrame) -> DataFrame:

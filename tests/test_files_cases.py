@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from metroframe.plans import rows as rq
+from metroframe.plans.jobs import run_sql_model
 from metroframe.sources import files
+from metroframe.sources.warehouse import Warehouse
 
 
 def write(folder, name, data: bytes):
@@ -87,6 +90,29 @@ def test_console_cap_and_refusal(spark):
         rq.console_query(spark, "DROP TABLE numbers")
     with pytest.raises(PermissionError):
         rq.console_query(spark, "SELECT 1; DELETE FROM numbers")
+    assert rq.console_query(spark, "SELECT ';' AS mark").first()["mark"] == ";"
+
+
+def test_console_refuses_a_write_behind_with(spark, tmp_folder):
+    target = os.path.join(tmp_folder, "export")
+    with pytest.raises(PermissionError):
+        rq.console_query(spark, f"WITH s AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT * FROM s")
+    assert not os.path.exists(target)
+
+
+def test_model_sees_only_its_dependencies(spark, tmp_folder):
+    wh = Warehouse(spark, os.path.join(tmp_folder, "models"))
+    wh.write(spark.range(3), "loaded")
+    spark.range(5).createOrReplaceTempView("left_over")
+    assert run_sql_model(spark, wh, "copy", "SELECT * FROM loaded", ["loaded"]) == 3
+    with pytest.raises(AnalysisException):
+        run_sql_model(spark, wh, "wrong", "SELECT * FROM left_over", ["loaded"])
+    assert not wh.exists("wrong")
+
+
+def test_malformed_lines_are_skipped_beside_leading_zeros(spark, tmp_folder):
+    path = write(tmp_folder, "codes.csv", b"code,n\n01234,1\n05678,2,9,9\n04321,3\n")
+    assert sorted(r["code"] for r in files.tolerant_csv(spark, path).collect()) == ["01234", "04321"]
 
 
 def test_partition_reload_replaces_one_month(spark, tmp_folder):

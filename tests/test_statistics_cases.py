@@ -61,3 +61,11 @@ def test_describe_single_row(spark):
     df = spark.createDataFrame([(7.0,)], "x double")
     r = profile.describe(df).first()
     assert r["count"] == 1 and r["std"] is None and r["q25"] == 7.0 and r["max"] == 7.0
+
+
+def test_chi_square_takes_values_as_stored(spark):
+    rows = [("x", "4 ROOM"), ("x", "4 Room"), ("y", "4 ROOM"), ("y", "1.5"), ("y", "1.5")]
+    cells = profile.chi_square(spark.createDataFrame(rows, "a string, b string"), "a", "b").collect()
+    assert {(r["a"], r["b"]): r["observed"] for r in cells} == {
+        ("x", "4 ROOM"): 1, ("x", "4 Room"): 1, ("x", "1.5"): 0, ("y", "4 ROOM"): 1, ("y", "4 Room"): 0, ("y", "1.5"): 2}
+    assert cells[0]["dof"] == 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metroframe.llm.components import connected_components
 from metroframe.llm.shingles import BASE, mix, running_sum, shingle_hashes, sorted_runs
-from metroframe.llm.tables import binary_column, map_batches, read_documents, slices, written
+from metroframe.llm.tables import binary_column, early_filters, map_batches, read_documents, slices, written
 
 SIMILAR = 0.8
 #: Documents with similarity 0.8 share a band with probability 1 - (1 - 0.8**5)**16 = 0.998.
@@ -192,8 +192,9 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     copies = written(copies, "distinct-documents")
     members = copies.select("id", F.explode("bands").alias("band"))
     members = written(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "bands")
-    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    found = written(bags(docs.join(reach.select(F.col("id").alias("doc_id")), "doc_id")), "bags", "none")
+    reach = written(members.groupBy("id").agg(F.sum("n").alias("reach")), "reach")
+    with early_filters(docs.sparkSession):
+        found = written(bags(docs.select("doc_id", "text").join(reach.where("reach > 1").select(F.col("id").alias("doc_id")), "doc_id")), "bags", "none")
 
     hubs = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("hub"))
     met = members.join(hubs, "band").where("id != hub")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,24 @@ def written(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def early_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows without a partner before a join shuffles them, whatever the size of the tables.
+
+    It uses a Bloom filter of a fixed size, so that more rows than needed pass where the other table is very long.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    settings = {prefix + "applicationSideScanSizeThreshold": "0", prefix + "creationSideThreshold": "1t"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch; None or an empty batch adds no rows."""
 

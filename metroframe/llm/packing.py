@@ -157,12 +157,11 @@ def sequences(packed: DataFrame, pad_id: int = 0, length: int = SEQUENCE_TOKENS)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every piece of every document with its sequence, its place there and the checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer or default_tokenizer("word_bpe_49k.json"))
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return assign_sequences(written(digests, "pieces"))
+    """Every piece of every document with its ids, its sequence and its place there."""
+    return assign_sequences(written(token_pieces(docs, tokenizer or default_tokenizer("word_bpe_49k.json")), "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the whole ``documents`` table into sequences of 2048 tokens."""
-    return pack_documents(read_documents(spark, folder))
+    """Pack the whole ``documents`` table into sequences of 2048 tokens; each piece shows the checksum of its ids."""
+    packed = pack_documents(read_documents(spark, folder))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

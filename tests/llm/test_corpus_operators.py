@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from metroframe.llm import decontamination, embedding_duplicates, languages, licenses, near_duplicates, packing, pii, quality, repeated_passages, token_files
 from metroframe.llm.tables import written
 from metroframe.llm.tokens import default_tokenizer
@@ -62,6 +63,18 @@ def test_packing_uses_every_id_once(spark, docs):
     assert all(len(i) == 4 * (n if n & (n - 1) == 0 else 2048) for n, i in zip(whole.n_tokens, whole.ids))
 
 
+def test_training_sequences_hold_the_ids_of_all_texts(spark, docs):
+    from tokenizers import Tokenizer
+
+    tool, want = Tokenizer.from_file(default_tokenizer("word_bpe_49k.json")), Counter()
+    for r in docs.collect():
+        want.update([*tool.encode(r.text or "", add_special_tokens=False).ids, 1])
+    got = Counter()
+    for r in corpus_pipeline.training_sequences(spark, docs, "").collect():
+        got.update(np.frombuffer(r.ids, "<u4")[: r.n_tokens].tolist())
+    assert got == want
+
+
 def test_cutting_stock_finds_the_perfect_plan():
     plan = packing.whole_plan(np.array([40, 40, 20]), np.array([3, 7, 10]), 10)
     assert sum(plan.values()) == 60

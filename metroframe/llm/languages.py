@@ -2,6 +2,8 @@
 
 Each language has a codeword.  A linear classifier over hashed three-byte sequences predicts each bit, and a
 text gets the language whose codeword costs the least logistic loss.  A close runner-up marks it as ambiguous.
+A text whose byte sequences are rarer than those of labelled texts is in none of the languages.  Rarity is an average
+over the text, so a text in several languages is no rarer than its parts, while its loss can be as high as noise's.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ SAMPLE_TEXTS = 4000
 UNDETERMINED = "und"
 #: A text is ambiguous if its language is less likely than this.
 SURE = 0.6
+#: Rarity, in bits, that a text of one byte sequence may have above the bound; it shrinks with the root of their number.
+SHORT_TEXT_BITS = 8.0
+#: Bits that a text may be rarer than nearly all labelled ones.
+SPARE_BITS = 1.0
 
 _FOLD = np.full(256, 32, np.uint8)  # marks, digits and white space count as blanks
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -35,6 +41,8 @@ class Model:
     weights: np.ndarray  # bins x bits
     bias: np.ndarray
     trust: np.ndarray  # of each bit, by its hits on the sample
+    rarity: np.ndarray  # of each bin, in bits
+    most_rarity: float  # of a text in a known language
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -60,6 +68,29 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
     return max(tries, key=lambda c: -(c @ c.T - 2 * bits * np.eye(n)).max())
 
 
+def bin_rarity(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Bits of each bin over texts with features ``x``; every language in ``y`` counts the same."""
+    shares = [np.square(x[y == k]).mean(axis=0) for k in np.unique(y)]
+    return -np.log2(np.maximum(np.mean(shares, axis=0) if shares else np.zeros(x.shape[1]), 1e-6)).astype(np.float32)
+
+
+def text_rarity(x: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Average bits of each text, less what chance may add where it has few different sequences."""
+    shares = np.square(x)
+    return shares @ rarity - SHORT_TEXT_BITS * np.sqrt(np.square(shares).sum(axis=1))
+
+
+def rarity_bound(x: np.ndarray, y: np.ndarray) -> float:
+    """A rarity that labelled texts of every language stay below, each half judged by the other."""
+    half = np.zeros(len(y), int)
+    for k in np.unique(y):
+        half[y == k] = np.arange((y == k).sum()) % 2
+    found = np.zeros(len(y))
+    for k in (0, 1):
+        found[half == k] = text_rarity(x[half == k], bin_rarity(x[half != k], y[half != k]))
+    return SPARE_BITS + max(float(np.quantile(found[y == k], 0.999)) for k in np.unique(y))
+
+
 def train(x: np.ndarray, languages: list[str], y: np.ndarray, steps: int = 120) -> Model:
     """Logistic regression for each bit, all bits at once, by gradient steps with momentum."""
     codes = codewords(len(languages))
@@ -73,7 +104,7 @@ def train(x: np.ndarray, languages: list[str], y: np.ndarray, steps: int = 120)
         weights += rate * speed
         bias += pull.sum(axis=0)
     hits = ((x @ weights + bias) * goal > 0).mean(axis=0)
-    return Model(languages, codes, weights, bias, np.maximum(2 * hits - 1, 0.01))
+    return Model(languages, codes, weights, bias, np.maximum(2 * hits - 1, 0.01), bin_rarity(x, y), rarity_bound(x, y))
 
 
 def decode(model: Model, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +122,7 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     known = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = sorted(known.groupBy("lang").count().collect())
     if not counts:
-        return Model([], np.zeros((0, 0)), np.zeros((BINS, 0)), np.zeros(0), np.zeros(0))
+        return Model([], np.zeros((0, 0)), np.zeros((BINS, 0)), np.zeros(0), np.zeros(0), np.zeros(BINS), 0.0)
     each = sample_texts / len(counts)
     share = F.create_map(*[F.lit(v) for lang, n in counts for v in (lang, min(1.0, each / n))])
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).limit(2 * sample_texts)
@@ -113,23 +144,26 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; only the whole ``text`` is looked at.
 
-    Texts that are null or hold no letter get ``und`` with score 0, and so do all if the model knows no
-    language.  Columns of these names in ``docs`` are replaced.
+    Texts that are null, hold no letter or fit no known language get ``und`` with score 0, and so do all if the
+    model knows no language.  Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("lang_pred", "score", "ambiguous")
     i = docs.columns.index("text")
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, letters = batch.column(i), np.array(batch.column(batch.num_columns - 1).to_pylist(), bool)
-        names, scores = [], []
+        names, scores, fits = [], [], []
         for start, end in slices(texts, 4_000_000):
             for j in range(start, end, 512):
-                margins = features(texts[j : min(end, j + 512)]) @ model.weights + model.bias
+                x = features(texts[j : min(end, j + 512)])
+                margins = x @ model.weights + model.bias
                 best, score = decode(model, margins) if model.languages else (np.zeros(len(margins), int), np.zeros(len(margins)))
                 names += [model.languages[b] if model.languages else UNDETERMINED for b in best]
                 scores += score.tolist()
-        names = [n if ok else UNDETERMINED for n, ok in zip(names, letters)]
-        scores = np.where(letters, scores, 0.0)
+                fits += (text_rarity(x, model.rarity) <= model.most_rarity).tolist()
+        known = letters & np.array(fits, bool)
+        names = [n if ok else UNDETERMINED for n, ok in zip(names, known)]
+        scores = np.where(known, scores, 0.0)
         columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(scores < SURE)]
         return pa.RecordBatch.from_arrays(columns, [f"c{k}" for k in range(len(columns))])
 

@@ -150,6 +150,16 @@ def test_languages_on_unseen_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") for r in found)
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    """The texts are made up: three languages of their own letters, a mix of two, and letters of none."""
+    make = lambda letters, seed: " ".join("".join(random.Random(seed * 99 + i).choices(letters, k=5)) for i in range(40))
+    kinds = {"aa": "bcdaeo", "bb": "efgaeo", "cc": "hijaeo"}
+    rows = [(i * 3 + k, make(kinds[lang], i), lang) for i in range(60) for k, lang in enumerate(kinds)]
+    odd = [(900, make(kinds["aa"], 70) + " " + make(kinds["bb"], 71), None), (901, make("klmnpqrstuvwxyz", 72), None), (902, make("бвгдежзик", 73), None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {*range(180), 900}
+
+
 def test_sparse_sites_shrink_towards_the_global_rate(spark):
     rows = [(i, f"s{i % 4}" if i < 400 else "rare", "x", int(i % 4 > 0) if i < 400 else 0) for i in range(401)]
     rates, rate = quality.site_rates(spark.createDataFrame(rows, "doc_id long, source string, lang string, good long"), "source", "lang")

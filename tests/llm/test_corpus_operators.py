@@ -141,6 +141,11 @@ def test_personal_data_spans_and_redaction():
     assert pii.redact(None) is None and pii.redact("") == ""
 
 
+def test_long_secrets_are_redacted_to_their_end():
+    secret = "a1b2c" * 60  # made up for the test
+    assert pii.redact(f'token = "{secret}" and more') == 'token = "<SECRET>" and more'
+
+
 def test_languages_on_unseen_texts(spark):
     kinds = {"aa": "bcd", "bb": "efg", "cc": "hij"}
     make = lambda lang, seed: " ".join("".join(random.Random(seed * 99 + i).choices(kinds[lang] + "aeo", k=5)) for i in range(30))

@@ -95,6 +95,18 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == group
 
 
+def test_rows_with_repeated_or_null_ids_are_filtered(spark, tmp_folder):
+    item = " ".join(f"w{i}" for i in range(50))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
+    a, b = prose(1, 80), prose(2, 80)
+    rows = [(None, a), (5, a), (5, a), (4, a + " end"), (None, b), (None, b), (7, item), (7, prose(3, 80)), (None, f"{item} after it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, tmp_folder).collect()]
+    assert Counter(kept) == Counter([(4, a + " end"), (None, b), *rows[6:8]])
+    clean = corpus_pipeline.without_benchmarks(spark, docs, tmp_folder).collect()
+    assert Counter(map(tuple, clean)) == Counter([*rows[:6], rows[7]])
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(0)
     a, b = rng.integers(1, 30, 300), rng.integers(1, 30, 300)

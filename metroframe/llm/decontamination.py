@@ -59,7 +59,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similar: float = SI
     items = written(items.select("*", gram_hashes(F.col("item"), SHINGLE_WORDS).alias("shingles"), simhash(F.col("item")).alias("item_print")), "items")
     # A window this similar lacks at most this share of an item's sequences, so one more than that finds them all.
     count = F.size("shingles")
-    keys = F.floor(count * (1 - similar) / (1 + similar)).cast("int") + 1
+    # Rounding may leave a whole number just below itself.
+    keys = F.floor(count * (1 - similar) / (1 + similar) + 1e-9).cast("int") + 1
     step = F.greatest(F.floor(count / keys).cast("int"), F.lit(1))
     seeds = items.select(F.size("item").alias("size"), step.alias("step"), keys.alias("keys"), F.posexplode("shingles").alias("place", "shingle"))
     seeds = seeds.where((F.col("place") % F.col("step") == 0) & (F.col("place") < F.col("step") * F.col("keys"))).select("size", "place", "shingle").distinct()

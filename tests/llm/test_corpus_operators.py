@@ -138,6 +138,13 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, items).collect()} == {(0, 1), (1, 1)}
 
 
+def test_short_benchmark_item_with_its_first_word_changed(spark):
+    words = [f"w{i}" for i in range(13)]
+    docs = spark.createDataFrame([(0, " ".join(["other", *words[1:]]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [r.similarity for r in decontamination.benchmark_matches(docs, items).collect()] == [0.8]
+
+
 def test_license_labels(spark):
     texts = ["MIT license, MIT License.", "Licensed under CC BY-NC 4.0.", "the gnu general public license", "mit licenses", None]
     rows = licenses.license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()

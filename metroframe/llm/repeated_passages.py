@@ -2,7 +2,8 @@
 
 Every 50-byte string belongs to the segment around its smallest hashed 24-byte string, so equal strings meet at the
 same key wherever they stand.  Equal segments are settled by their hashes alone.  Where segments of one key differ,
-at the ends of a repeated passage, suffix arrays over their text find the strings that they share.
+at the ends of a repeated passage, suffix arrays over their text find the strings that they share.  Keys with too much
+text for one suffix array are common lines in different surroundings; their strings are compared one by one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ KEY_BYTES = 24
 #: 50-byte strings in a segment, so that its length fits in a byte.
 MOST_STRINGS = 100
 SLICE_BYTES = 2_000_000
-#: Text in one suffix array, on average.
+#: Text in one suffix array, on average, and the most that one key may add to it.
 SHARD_BYTES = 4_000_000
 
 
@@ -123,6 +124,16 @@ def compare_shard(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[owner], "start": begin, "end": begin + place[last] - place[first] + DEPTH})
 
 
+def shared_strings(parts: DataFrame) -> DataFrame:
+    """What ``compare_shard`` finds, as single 50-byte strings that meet by their own hash and not by the key."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - DEPTH)).alias("at")
+    strings = parts.select("doc_id", "start", "bytes", at)
+    strings = strings.select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.unhex(F.md5(F.substring("bytes", F.col("at") + 1, F.lit(DEPTH)))).alias("string"))
+    # Written, so that the join reads plain rows and Spark can split a string that very many documents share.
+    least = written(strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("string", "least"), "shared-strings")
+    return strings.join(least, "string").where("doc_id > least").select("doc_id", "start", (F.col("start") + DEPTH).alias("end"))
+
+
 def remove(text: str | None, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     """What is left of a text's bytes without ``spans``, and how many separate runs that takes out."""
     data, out, done, runs = (text or "").encode(), [], 0, 0
@@ -155,10 +166,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "bytes"])
 
     parts_of_text = written(texts.join(unsettled, "doc_id").select("doc_id", "text", "found").mapInArrow(fetch, "key long, doc_id long, start long, bytes binary"), "segment-texts")
+    # At most one key for each SHARD_BYTES of text, so the list can go to every task.
+    large = written(parts_of_text.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > SHARD_BYTES).select("key"), "large-keys")
+    spread = None if large.isEmpty() else shared_strings(parts_of_text.join(F.broadcast(large), "key"))
+    if spread is not None:
+        parts_of_text = parts_of_text.join(F.broadcast(large), "key", "left_anti")
     size = parts_of_text.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES), parts if size > SHARD_BYTES else 1)
     shared = parts_of_text.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInArrow(compare_shard, "doc_id long, start long, end long")
-    return whole.union(shared)
+    return whole.union(shared) if spread is None else whole.union(shared).union(spread)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -130,6 +130,26 @@ def test_repeated_passages_match_brute_force(docs):
     assert {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeated_passages(docs).collect()} == want
 
 
+def test_common_line_in_different_texts_is_spread(spark, monkeypatch):
+    """The same spans as in one suffix array, without a group that holds all texts around the line."""
+    line = "Subscribe to our weekly letter, it is free."
+    texts = [f"{prose(i, 12)} {i % 40:03d} {line} {i % 30:03d} {prose(i + 500, 12)}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = lambda: {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeated_passages(docs).collect()}
+    want, compare = left(), repeated_passages.compare_shard
+
+    def limited(table):
+        sizes = Counter()
+        for key, text in zip(table["key"].to_pylist(), table["bytes"].to_pylist()):
+            sizes[key] += len(text)
+        assert max(sizes.values()) <= 2000
+        return compare(table)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(repeated_passages, "compare_shard", limited)
+    assert left() == want and any(len(want[i]) < len(t) for i, t in enumerate(texts))
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     item = " ".join(f"w{i}" for i in range(50))
     texts = [f"before {item} after", item.replace("w0 w1", "x y").upper(), item.replace("w25", "x").replace("w12", "y"), prose(5, 200), None, ""]

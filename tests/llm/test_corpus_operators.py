@@ -172,6 +172,16 @@ def test_license_labels(spark):
     assert {r.doc_id: r.n_words for r in rows} == {0: 4, 1: 7, 2: 5, 3: 2, 4: 0}
 
 
+def test_license_notices_with_changed_words(spark):
+    mit, *_ = [t for t, label in licenses.NOTICES.items() if label == "mit"]
+    bsd, *_ = [t for t, label in licenses.NOTICES.items() if label == "bsd"]
+    mpl, *_ = [t for t, label in licenses.NOTICES.items() if label == "mpl"]
+    right = [mit.replace("obtaining a", "obtaining"), "so " + bsd.replace("binary", "compiled binary"), mit.replace("is hereby", "hereby"), bsd]
+    wrong = [bsd.replace("are", "are not"), bsd.replace("with or ", ""), mpl.replace("mozilla", "eclipse"), "licensed under cc by nc sa 4 0"]
+    rows = licenses.license_spans(spark.createDataFrame(list(enumerate(right + wrong)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.label, r.first_word) for r in rows if r.label) == [(0, "mit", 0), (1, "bsd", 1), (2, "mit", 0), (3, "bsd", 0)]
+
+
 def test_personal_data_spans_and_redaction():
     # Made-up addresses and numbers; the card and the account pass their checksums.
     text = "mail a.b@example.com from 10.0.0.1 card 4111 1111 1111 1111 or +1 (555) 010-9999, GB82 WEST 1234 5698 7654 32, not 999.1.1.1 or 4111 1111 1111 1112"

@@ -8,10 +8,13 @@ histogram and the patterns pass the driver, and their size depends on the sequen
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,23 +26,37 @@ SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
 
 
+#: ``ids`` has two bytes for each id where the vocabulary allows it.
+PIECE = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary, class int, part int, place long"
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of at most ``length``.
 
-    Returns ``doc_id``, ``start`` (ids before the piece), ``length``, ``doc_tokens`` and ``ids`` (little-endian
-    unsigned 32-bit integers).  A null or empty text gives one piece with the end id.
+    Returns ``doc_id``, ``start`` (ids before the piece), ``length``, ``doc_tokens``, ``ids`` and the checksum of
+    the ids as 32-bit integers.  ``place`` counts the pieces of one length ``class`` in each ``part``, so that
+    packing needs no order over them; the table must be stored before it is used.  A null or empty text gives one
+    piece with the end id.
     """
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tool = encoder(tokenizer)
-        rows = []
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = np.append(np.frombuffer(tool.encode(text), tool.dtype), end_id).astype("<u4")
-            rows += [(key, i, min(length, len(ids) - i), len(ids), ids[i : i + length].tobytes()) for i in range(0, len(ids), length)]
-        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds.values())], list(kinds))
-
-    kinds = dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool, part, places = encoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        kinds = [pa.int64()] * 5 + [pa.binary(), pa.int32(), pa.int32(), pa.int64()]
+        names = [x.split()[0] for x in PIECE.split(", ")]
+        end = np.array([end_id], tool.dtype).tobytes()
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.frombuffer(tool.encode(text) + end, tool.dtype)
+                for start in range(0, len(ids), length):
+                    piece = ids[start : start + length]
+                    size = -(-len(piece) // CLASS_TOKENS)
+                    rows.append((key, start, len(piece), len(ids), zlib.crc32(piece.astype("<u4")), piece.tobytes(), size, part, places[size]))
+                    places[size] += 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE)
 
 
 def price_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -110,18 +127,14 @@ def whole_plan(demand: np.ndarray, sizes: np.ndarray, capacity: int) -> Counter:
 
 
 def assign_sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a table of pieces with ``doc_id``, ``start`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to a stored table of ``token_pieces``.
 
-    Other columns stay.  The table is read several times, so it should be stored.  Repeated rows are packed as
-    often as they occur.
+    A piece's rank in its length class is its place in its part behind the parts before, so that only a table
+    with a row for each part and class is joined to the pieces.  Repeated rows are packed as often as they occur.
     """
     spark = pieces.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = pieces.withColumn("_class", F.ceil(F.col("length") / CLASS_TOKENS).cast("int"))
-    # A length may be very common: its pieces are ranked in parts, and the parts' sizes give their first ranks.
-    keyed = keyed.withColumn("_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)).cast("int"))
-    parts = keyed.groupBy("_class", "_part").agg(F.count("*").alias("_n"))
-    histogram = sorted(parts.groupBy("_class").agg(F.sum("_n")).collect())
+    parts = written(pieces.groupBy("class", "part").agg(F.count("*").alias("n")), "piece-counts")
+    histogram = sorted(parts.groupBy("class").agg(F.sum("n")).collect())
     sizes, demand = np.array([x[0] for x in histogram], np.int64), np.array([x[1] for x in histogram], np.int64)
     rows, cursor, sequence = [], np.zeros(len(sizes), np.int64), 0
     for pattern, times in (whole_plan(demand, sizes, length // CLASS_TOKENS) if len(sizes) else {}).items():
@@ -129,18 +142,18 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFr
             rows.append((int(sizes[i]), int(cursor[i]), int(cursor[i] + pattern[i] * times), sequence, int(times)))
             cursor[i] += pattern[i] * times
         sequence += int(times)
-    plan = spark.createDataFrame(rows, "_class int, _low long, _high long, _first long, _times long")
+    plan = spark.createDataFrame(rows, "class int, low long, high long, first long, times long")
 
-    by_class = Window.partitionBy("_class").orderBy("_part")
-    first = parts.select("_class", "_part", (F.sum("_n").over(by_class) - F.col("_n")).alias("_before"))
-    rank = F.row_number().over(Window.partitionBy("_class", "_part").orderBy("doc_id", "start")) - 1
-    ranked = keyed.withColumn("_rank", rank).join(first, ["_class", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+    before = F.sum("n").over(Window.partitionBy("class").orderBy("part")) - F.col("n")
+    # Stored, so that Spark knows its size and broadcasts it only where it is small.
+    before = written(parts.select("class", "part", before.alias("before")), "piece-ranks")
+    ranked = pieces.join(before, ["class", "part"]).withColumn("rank", F.col("before") + F.col("place"))
     # The plan has a few rows for each length class, so its size depends on the sequence length alone.
-    dealt = ranked.join(F.broadcast(plan), "_class").where((F.col("_rank") >= F.col("_low")) & (F.col("_rank") < F.col("_high")))
-    dealt = dealt.withColumn("sequence_id", F.col("_first") + (F.col("_rank") - F.col("_low")) % F.col("_times"))
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "_rank")
+    dealt = ranked.join(F.broadcast(plan), "class").where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
+    dealt = dealt.withColumn("sequence_id", F.col("first") + (F.col("rank") - F.col("low")) % F.col("times"))
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     dealt = dealt.withColumn("offset", F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
-    return dealt.select(*pieces.columns, "sequence_id", "offset")
+    return dealt.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def sequences(packed: DataFrame, pad_id: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -148,12 +161,19 @@ def sequences(packed: DataFrame, pad_id: int = 0, length: int = SEQUENCE_TOKENS)
 
     A sequence whose size is a power of two keeps its size.
     """
+
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        out = []
+        for n, parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            data = b"".join(x["ids"] for x in parts)
+            ids = np.full(n if n & (n - 1) == 0 else length, pad_id, "<u4")
+            ids[:n] = np.frombuffer(data, f"<u{len(data) // n}")
+            out.append(ids.tobytes())
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["sequence_id", "n_tokens", "ids"])
+
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     rows = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
-    ids = F.aggregate("parts", F.lit(b"").cast("binary"), lambda whole, part: F.concat(whole, part["ids"]))
-    full = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(F.lit(length))
-    pad = F.lit(int(pad_id).to_bytes(4, "little")).cast("binary")
-    return rows.select("sequence_id", "n_tokens", F.rpad(ids, (full * 4).cast("int"), pad).alias("ids"))
+    return map_batches(rows, join, "sequence_id long, n_tokens long, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -163,5 +183,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the whole ``documents`` table into sequences of 2048 tokens; each piece shows the checksum of its ids."""
-    packed = pack_documents(read_documents(spark, folder))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack_documents(read_documents(spark, folder)).drop("ids")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,8 @@ import numpy as np
 #: White space other than blanks and line feeds; texts that hold it are cut only before words.
 _RARE_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　\x00]")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: Marks that end a word; they never share a token with its letters.
+_END_MARKS = ".,;:!?#*%$&)\""
 #: Longer pieces are not kept, and the cache starts anew beyond this many pieces: both bound its memory.
 KEPT_LENGTH, KEPT_PIECES = 48, 1_000_000
 
@@ -39,6 +42,7 @@ class PieceEncoder(dict):
         self.lowers = self._ids("A") == self._ids("a")
         self.size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2") if self.size <= 1 << 16 else np.dtype("<u4")
+        self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
 
@@ -46,19 +50,22 @@ class PieceEncoder(dict):
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def __missing__(self, piece: str) -> bytes:
-        if len(piece) > 2 and piece[-1] in ".,;:!?" and piece[-2].lower().isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]  # letters and marks never share a token
+        stem = piece.rstrip(_END_MARKS)
+        if len(stem) > 1 and len(stem) < len(piece) and stem[-1].lower().isalpha():
+            ids = self[stem] + self[piece[len(stem) :]]
         else:
             word = piece[1:] if piece[:1] == " " else piece
             if self.lowers:
                 word = word.lower()
-            if word.isalpha() and max(word) < "ƀ":  # one word: the model alone, without the search for words
-                if not self.drops_blanks:
-                    word = " " * (piece[:1] == " ") + word
-                found = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-                ids = np.array([t.id for t in found], self.dtype).tobytes()
+            if word.isalpha() and (word.isascii() or max(word) < "ƀ"):  # one word: the model alone, without the search for words
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.letters)
+                if not self.drops_blanks and piece[:1] == " ":
+                    word = self.letters[32] + word
+                found = [t.id for t in self.model.tokenize(word)]
             else:
-                ids = np.array(self._ids(piece), self.dtype).tobytes()
+                found = self._ids(piece)
+            ids = array(self.typecode, found).tobytes()
         if len(piece) <= KEPT_LENGTH:
             self[piece] = ids
         return ids

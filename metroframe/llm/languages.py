@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroframe.llm.tables import map_batches, read_documents, slices, utf8_buffer
+from metroframe.llm.tables import map_batches, read_documents, slices, unique_name, utf8_buffer
 
 BINS = 4096
 #: Texts to learn from, over all languages; each language gives an equal share, or all it has.
@@ -141,39 +141,60 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     return train(x, languages, np.array([languages.index(r["lang"]) for r in rows]))
 
 
+def classify(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The nearest language of each text, its likelihood, and whether the text is like those of any known language."""
+    names, scores, fits = [], [], []
+    for start, end in slices(texts, 4_000_000):
+        for j in range(start, end, 512):
+            x = features(texts[j : min(end, j + 512)])
+            best, score = decode(model, x @ model.weights + model.bias)
+            names += [model.languages[b] for b in best]
+            scores.append(score)
+            fits.append(text_rarity(x, model.rarity) <= model.most_rarity)
+    return names, np.concatenate(scores), np.concatenate(fits)
+
+
+def with_letters(docs: DataFrame) -> DataFrame:
+    """``docs`` and, as the last column, whether ``text`` has a letter."""
+    return docs.select("*", F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias(unique_name("letters")))
+
+
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; only the whole ``text`` is looked at.
 
-    Texts that are null, hold no letter or fit no known language get ``und`` with score 0, and so do all if the
-    model knows no language.  Columns of these names in ``docs`` are replaced.
+    Every text with a letter gets the nearest known language.  Texts that are null or hold no letter get ``und``
+    with score 0, and so do all if the model knows no language.  Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("lang_pred", "score", "ambiguous")
     i = docs.columns.index("text")
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, letters = batch.column(i), np.array(batch.column(batch.num_columns - 1).to_pylist(), bool)
-        names, scores, fits = [], [], []
-        for start, end in slices(texts, 4_000_000):
-            for j in range(start, end, 512):
-                x = features(texts[j : min(end, j + 512)])
-                margins = x @ model.weights + model.bias
-                best, score = decode(model, margins) if model.languages else (np.zeros(len(margins), int), np.zeros(len(margins)))
-                names += [model.languages[b] if model.languages else UNDETERMINED for b in best]
-                scores += score.tolist()
-                fits += (text_rarity(x, model.rarity) <= model.most_rarity).tolist()
-        known = letters & np.array(fits, bool)
-        names = [n if ok else UNDETERMINED for n, ok in zip(names, known)]
-        scores = np.where(known, scores, 0.0)
+        letters = np.array(batch.column(batch.num_columns - 1).to_pylist(), bool) & bool(model.languages)
+        names, scores = [UNDETERMINED] * len(letters), np.zeros(len(letters))
+        if letters.any():
+            found, likely, _ = classify(model, batch.column(i))
+            names, scores = [n if ok else UNDETERMINED for n, ok in zip(found, letters)], np.where(letters, likely, 0.0)
         columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(scores < SURE)]
         return pa.RecordBatch.from_arrays(columns, [f"c{k}" for k in range(len(columns))])
 
     # Positions stand for names here, so that repeated or odd names do no harm.
     types = [f.dataType.simpleString() for f in docs.schema] + ["string", "double", "boolean"]
-    has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")
-    found = map_batches(docs.select("*", has_letter), label, ", ".join(f"c{k} {t}" for k, t in enumerate(types)))
+    found = map_batches(with_letters(docs), label, ", ".join(f"c{k} {t}" for k, t in enumerate(types)))
     return found.toDF(*docs.columns, "lang_pred", "score", "ambiguous")
 
 
+def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` whose text has letters and is like the texts of a known language, or of several."""
+    i = docs.columns.index("text")
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        letters = np.array(batch.column(batch.num_columns - 1).to_pylist(), bool) & bool(model.languages)
+        fits = classify(model, batch.column(i))[2] if letters.any() else letters
+        return batch.select(range(batch.num_columns - 1)).filter(pa.array(letters & fits))
+
+    return map_batches(with_letters(docs), choose, docs.schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a quarter of them, fixed by their ids, takes no part in learning."""
     docs = read_documents(spark, folder)

@@ -20,7 +20,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}\"?([^\s\"]{8,}))")
+_SECRET = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?:password|passwd|secret|token|api_key|PASSWORD|PASSWD|SECRET|TOKEN|API_KEY)\s{0,3}[=:]\s{0,3}\"?([^\s\"]{8,}))")
 
 #: Score of a span by itself, and words that raise it when they stand shortly before or after it.
 PRIOR = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.8}
@@ -58,6 +58,12 @@ def _emails(text: str):
             yield start, done
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether digits, with any number of leading zeros, are at most 255."""
+    digits = digits.lstrip("0") or "0"
+    return len(digits) < 4 and int(digits) < 256
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -71,7 +77,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     if "@" in text:
         found += [("email", i, j) for i, j in _emails(text)]
     if _DIGIT.search(text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
         found += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
         if "+" in text:
             found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroframe.llm.tables import map_batches, read_documents, utf8_buffer
+from metroframe.llm.tables import map_batches, read_documents, utf8_buffer, written
 
 #: Labelled texts that the classifier learns from, chosen by a hash of their ids.
 SAMPLE_TEXTS = 20_000
@@ -107,6 +107,7 @@ def document_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
     good = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("long").alias("good"))
     labelled = docs.select("doc_id", F.col(site).cast("string"), F.col(section).cast("string"), F.col("text").cast("string")).join(good, "doc_id")
     rates, rate = site_rates(labelled.drop("text"), site, section)
+    rates = written(rates, "site-rates")  # Spark then knows its size, and a site with very many documents needs no shuffle where it is small
     sample = labelled.select("text", "good").where("text IS NOT NULL")
     known = good.count()
     if known > SAMPLE_TEXTS:

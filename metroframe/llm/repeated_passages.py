@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metroframe.llm.manifest import ranked
 from metroframe.llm.shingles import mix, powers, running_sum
 from metroframe.llm.suffixes import DEPTH, shared_prefix_groups, suffix_array
 from metroframe.llm.tables import map_batches, read_documents, slices, utf8_buffer, written
@@ -177,14 +178,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return whole.union(shared) if spread is None else whole.union(shared).union(spread)
 
 
+def distinct_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``number``, which orders them as ``doc_id`` does and tells different texts of one id apart."""
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("number", F.col("doc_id"))
+    docs = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    numbers = ranked(written(docs.where("doc_id IS NOT NULL").select(F.lit("").alias("tree"), "doc_id", "digest").distinct(), "texts-by-id"), "doc_id", "digest")
+    return docs.join(numbers.select("doc_id", "digest", F.col("rank").alias("number")), ["doc_id", "digest"], "left").drop("digest")
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
-    Null and empty texts keep nothing and lose nothing.  Rows with a null id stay whole.  Strings are judged on the
-    texts as given, and never on what is left of them.
+    Null and empty texts keep nothing and lose nothing.  Rows with a null id stay whole.  Of different texts that
+    share an id one counts as earlier; equal ones with equal ids lose the same.  Strings are judged on the texts as
+    given, and never on what is left of them.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id", "left")
+    docs = distinct_numbers(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    spans = repeated_spans(docs.select(F.col("number").alias("doc_id"), "text")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = docs.join(spans.withColumnRenamed("doc_id", "number"), "number", "left")
 
     def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
         done = [remove(t, [(s["start"], s["end"]) for s in spans or []]) for t, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]

@@ -242,3 +242,30 @@ def test_empty_tables(spark, docs):
     assert languages.predict(none, languages.fit(none)).count() == 0
     assert quality.document_quality(none, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
     assert licenses.license_spans(none).count() == 0 and pii.personal_data(none).count() == 0
+
+
+def test_addresses_with_very_many_zeros():
+    assert pii.find_spans("0" * 5000 + "1.2.3.4")[0][:3] == ("ip", 0, 5007)
+    assert [k for k, *_ in pii.find_spans("0" * 5000 + ".0.0.256")] == []
+
+
+def test_secrets_in_capitals():
+    # Made up for the test.
+    assert pii.redact("API_KEY=abcdef123456 DB_PASSWORD: hunter2hunter2") == "API_KEY=<SECRET> DB_PASSWORD: <SECRET>"
+
+
+def test_texts_in_other_languages_get_the_nearest_one(spark):
+    rows = [(i, f"{'the and of' if i % 2 else 'der die und'} {i}", "en" if i % 2 else "de", 5.0) for i in range(80)]
+    schema = "doc_id long, text string, lang string, score double"
+    model = languages.fit(spark.createDataFrame(rows, schema))
+    odd = spark.createDataFrame([(1, "Mississippi", None, 7.0), (2, "Это предложение.", None, 7.0), (3, "これは文です。", None, 7.0), (4, "1 2", None, 7.0), (5, None, None, 7.0)], schema)
+    assert [r.lang_pred in ("en", "de") for r in languages.predict(odd, model).orderBy("doc_id").collect()] == [True, True, True, False, False]
+    kept = languages.in_known_languages(spark.createDataFrame(rows, schema), model).collect()
+    assert kept and {r.score for r in kept} == {5.0}
+
+
+def test_different_texts_of_one_id_lose_only_their_own_passages(spark):
+    shared, own = prose(40, 15), prose(41, 40)
+    rows = [(1, shared), (5, own), (5, f"{shared} and more"), (5, f"{shared} and more"), (None, shared)]
+    got = [(r.doc_id, bytes(r.kept).decode()) for r in repeated_passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert Counter(got) == Counter([(1, shared), (5, own), (5, " and more"), (5, " and more"), (None, shared)])

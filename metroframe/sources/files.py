@@ -9,6 +9,7 @@ padded names round-trips unchanged.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -233,7 +234,8 @@ def decode_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode each file under ``path`` by the first encoding that works.
 
     Valid UTF-8 is recognised in the JVM; only the remaining files are
-    decoded in a vectorised Python function over their bytes.
+    decoded in a vectorised Python function over their bytes.  Spark reads no
+    rows for files without content, so those come from the list of files.
     """
     @F.pandas_udf("struct<encoding:string,text:string>")
     def fallback(content: pd.Series) -> pd.DataFrame:
@@ -253,6 +255,10 @@ def decode_files(spark: SparkSession, path: str) -> DataFrame:
     utf8 = F.is_valid_utf8(F.col("content"))
     decoded = F.when(utf8, F.struct(F.lit("utf-8").alias("encoding"),
                                     F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "").alias("text")))
-    return files.select("path", F.coalesce(decoded, fallback("content")).alias("d")).select(
-        "path", "d.encoding", "d.text"
-    )
+    texts = files.select("path", F.coalesce(decoded, fallback("content")).alias("d")).select("path", "d.encoding", "d.text")
+    # The driver holds this list in any case, as Spark lists all files before it reads them.
+    listed = spark.createDataFrame([(unquote(f),) for f in files.inputFiles()], "path string")
+    plain = F.regexp_replace("path", "^file:/+", "/")
+    seen = files.select(plain.alias("name")).distinct()
+    empty = listed.withColumn("name", plain).join(seen, "name", "left_anti")
+    return texts.union(empty.select("path", F.lit(ENCODINGS[0]), F.lit("")))

@@ -8,6 +8,7 @@ de-duplication, filters, ranking and caps are Spark operations on them.
 
 from __future__ import annotations
 
+import json
 import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -303,49 +304,86 @@ def table_inventory(pages: DataFrame, limit: int = 20) -> DataFrame:
 RECORD_KEYS = ["records", "data", "results", "items", "result", "value", "rows"]
 
 
-def json_records(pages: DataFrame) -> DataFrame:
-    """Record objects of JSON bodies: the root array, or the first array under a known key.
+class _Number(str):
+    """A JSON number as written, so that long ones keep all digits."""
+
+
+class _Members(list):
+    """Keys and values of a JSON object, in the order given."""
+
+
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _compact(value) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, _Members):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    lone_surrogate = isinstance(value, str) and any("\ud800" <= c <= "\udfff" for c in value)
+    return json.dumps(value, ensure_ascii=lone_surrogate)
+
 
-    Each key is tried at the root and then inside the object under
-    ``result``.  Elements keep their JSON text, keys in the order given.
+def record_texts(body: str | None) -> tuple[bool, list[str | None] | None]:
+    """Whether a body is a JSON object or array, and the elements of its record array; those that aren't objects are None.
+
+    The records are the root array, or the first array under a known key,
+    each key tried at the root and then inside the object under ``result``.
     """
+    try:
+        root = json.loads(body or "", object_pairs_hook=_Members, parse_int=_Number, parse_float=_Number, parse_constant=_not_json)
+        found = root if isinstance(root, list) and not isinstance(root, _Members) else None
+        if isinstance(root, _Members):
+            outer = dict(root)
+            inner = dict(outer["result"]) if isinstance(outer.get("result"), _Members) else {}
+            values = [place.get(key) for key in RECORD_KEYS for place in (outer, inner)]
+            found = next((v for v in values if isinstance(v, list) and not isinstance(v, _Members)), None)
+        return isinstance(root, list), None if found is None else [_compact(x) if isinstance(x, _Members) else None for x in found]
+    except (ValueError, RecursionError):
+        return False, None
+
+
+def _json_bodies(pages: DataFrame) -> DataFrame:
+    """(page_id, url, is_json, records) of the first fetch of each page."""
     order = [c for c in ("fetched_at",) if c in pages.columns]
     first = pages.where(F.col("body").isNotNull()).groupBy("page_id").agg(
-        F.min(F.struct(*order, "body")).alias("f")).select("page_id", F.col("f.body").alias("body"))
-    body = F.trim(F.col("body"))
+        F.min(F.struct(*order, "body", "url")).alias("f")).select("page_id", "f.url", "f.body")
+
+    def parse(batches):
+        for b in batches:
+            found = [record_texts(x) for x in b["body"]]
+            yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "is_json": [x for x, _ in found],
+                                "records": [x for _, x in found]})
 
-    def array_at(path):
-        text = F.get_json_object(F.col("body"), path)
-        return F.when(F.ltrim(text).startswith("["), text)
+    likely = first.where(F.col("body").rlike(r"^\s*[\[{]"))
+    return likely.mapInPandas(parse, "page_id long, url string, is_json boolean, records array<string>")
 
-    candidates = [F.when(body.startswith("["), body)]
-    for k in RECORD_KEYS:
-        candidates += [array_at(f"$.{k}"), array_at(f"$.result.{k}")]
-    arr = F.coalesce(*candidates)
-    parsed = first.where(F.col("body").isNotNull() & (body.startswith("{") | body.startswith("["))).select(
-        "page_id", arr.alias("arr"))
-    elements = parsed.where(F.col("arr").isNotNull()).select(
-        "page_id", F.posexplode(F.from_json("arr", "array<string>")).alias("record_index", "record"))
-    return elements.where(F.ltrim("record").startswith("{")).select(
-        "page_id", F.col("record_index").cast("int"), "record")
+
+def json_records(pages: DataFrame) -> DataFrame:
+    """Record objects of JSON bodies (see ``record_texts``), as compact JSON text with keys in the order given."""
+    rows = _json_bodies(pages).select("page_id", F.posexplode("records").alias("record_index", "record"))
+    return rows.where(F.col("record").isNotNull())
 
 
 def non_tabular(pages: DataFrame) -> DataFrame:
-    """JSON bodies with no record array."""
-    found = json_records(pages).select("page_id").distinct()
-    body = F.trim(F.col("body"))
-    is_object = body.startswith("{") & F.json_object_keys("body").isNotNull()
-    is_array = body.startswith("[") & F.json_array_length("body").isNotNull()
-    jsonish = pages.where(F.col("body").isNotNull() & (is_object | is_array))
-    return jsonish.select("page_id", "url").distinct().join(found, "page_id", "left_anti")
+    """JSON bodies without any record."""
+    empty = F.size(F.filter(F.coalesce("records", F.array().cast("array<string>")), lambda x: x.isNotNull())) == 0
+    return _json_bodies(pages).where(F.col("is_json") & empty).select("page_id", "url")
 
 
 # --- hosts -------------------------------------------------------------------------------------
 
 
 def known_domain(pages: DataFrame, domains: list[str]) -> DataFrame:
-    """Lower-cased host of each URL and whether it is a listed domain or a subdomain of one."""
-    host = F.lower(F.try_parse_url(F.col("url"), F.lit("HOST")))
+    """Lower-cased host of each URL and whether it is a listed domain or a subdomain of one.
+
+    The host is read from the text, so that a blank or an underscore in a URL does not hide it.
+    """
+    host = F.lower(F.regexp_extract("url", r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^@/?#]*@)?(\[[^\]/?#]*\]|[^/:?#]*)", 1))
+    host = F.when(host != "", host)
     listed = [d.lower() for d in domains]
     known = F.lit(False)
     for d in listed:

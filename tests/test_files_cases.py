@@ -172,3 +172,11 @@ def test_csv_with_byte_order_mark(spark, tmp_folder):
     path = write(tmp_folder, "bom.csv", "﻿name,n\nA,1\n".encode("utf-8"))
     df = files.load_file(spark, path)
     assert df.columns == ["name", "n"] and df.first()["n"] == 1
+
+
+def test_empty_text_files_are_decoded_too(spark, tmp_folder):
+    for name, data in {"1 a.txt": b"", "2.txt": b"text", "3.txt": b"\xef\xbb\xbf"}.items():
+        with open(os.path.join(tmp_folder, name), "wb") as f:
+            f.write(data)
+    got = sorted((os.path.basename(r["path"]), r["encoding"], r["text"]) for r in files.decode_files(spark, tmp_folder).collect())
+    assert got == [("1 a.txt", "utf-8", ""), ("2.txt", "utf-8", "text"), ("3.txt", "utf-8", "")]

@@ -96,3 +96,18 @@ def test_broken_declarations_and_addresses_leave_the_rest_of_a_page(spark):
     body = "<html><body><![foo[x]]><a href='http://[x'>bad</a><a href='/good'>good</a></body></html>"
     pages = spark.createDataFrame([(1, "https://a.example/", T0, 200, "text/html", body)], SCHEMA)
     assert [r.url for r in web.page_links(pages).collect()] == ["https://a.example/good"]
+
+
+def test_records_are_found_by_type_and_keep_all_digits():
+    body = '{"data": "[see note]", "items": [{"a": 12345678901234567890.12345678901234567890, "b": "x\\u00e9"}, "{x", 3]}'
+    assert web.record_texts(body) == (True, ['{"a":12345678901234567890.12345678901234567890,"b":"xé"}', None, None])
+    assert web.record_texts('{"result": {"rows": [{}]}}') == (True, ["{}"])
+    assert web.record_texts('{"a": 1}') == (True, None)
+    assert web.record_texts('[{"a": NaN}]') == web.record_texts("[1") == web.record_texts(None) == (False, None)
+
+
+def test_hosts_of_unusual_urls(spark):
+    urls = ["http://my_host.example/x", "https://A.example/a b", "http://u:p@h.example:80?q", "mailto:a@b.example", "http:///x", None]
+    got = web.known_domain(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), ["example"]).orderBy("page_id").collect()
+    assert [r["host"] for r in got] == ["my_host.example", "a.example", "h.example", None, None, None]
+    assert [r["known"] for r in got] == [True, True, True, False, False, False]

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metroframe.session import run_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -31,6 +33,13 @@ def read_in_file_order(spark: SparkSession, folder: str, name: str, order_col: s
     )
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the session's shared folder and read it back: it is computed once, and Spark knows its size."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the cluster file system."""
     jvm = spark.sparkContext._jvm

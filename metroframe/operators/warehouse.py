@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroframe.functions.columns import month_name, natural_key_id, round_half_up, time_key
+from metroframe.operators.ranges import valid_at
 from metroframe.sources.warehouse import Warehouse
 
 LOCATION_KEY = ["town", "block", "street_name", "flat_type", "storey_range"]
@@ -272,52 +273,61 @@ def star_aggregate(wh: Warehouse) -> DataFrame:
 SCD_ATTRS = ["station_name", "line_name", "line_color"]
 
 
-def station_versions(usage: DataFrame) -> DataFrame:
-    """Type 2 history of station attributes from monthly rows.
+def _monthly_attributes(usage: DataFrame) -> DataFrame:
+    """One attribute set (``a``) for each station and month (``year * 100 + month``): the smallest, nulls before text."""
+    known = usage.where(F.col("station_code").isNotNull() & F.col("month").between(1, 12))
+    period = (F.col("year") * 100 + F.col("month")).cast("int").alias("period")
+    return known.groupBy("station_code", period).agg(F.min(F.struct(*SCD_ATTRS)).alias("a"))
 
-    Per code and month the smallest attribute set wins; consecutive months
-    with equal attributes form one version.  Windows are partitioned by
-    station code after reducing to one row per station-month.
-    """
-    monthly = (
-        usage.where(F.col("station_code").isNotNull())
-        .groupBy("station_code", "year", "month")
-        .agg(F.min(F.struct(*SCD_ATTRS)).alias("a"))
-    )
-    by_time = Window.partitionBy("station_code").orderBy("year", "month")
-    changes = monthly.withColumn("_prev", F.lag("a").over(by_time)).withColumn(
-        "_new", F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("a"))
-    )
-    starts = changes.where("_new").select(
-        "station_code",
-        *[F.col(f"a.{c}").alias(c) for c in SCD_ATTRS],
-        F.make_date("year", "month", F.lit(1)).alias("valid_from"),
-    )
+
+def _versions(monthly: DataFrame) -> DataFrame:
+    """Consecutive months of a station with equal attributes as one version."""
+    by_time = Window.partitionBy("station_code").orderBy("period")
+    before = F.lag("a").over(by_time)
+    changes = monthly.withColumn("_new", (before.isNull() | ~before.eqNullSafe(F.col("a"))).cast("int"))
+    numbered = changes.withColumn("_version", F.sum("_new").over(by_time))
+    versions = numbered.groupBy("station_code", "_version").agg(F.first("a").alias("a"), F.array_sort(F.collect_list("period")).alias("months"))
+    first = F.get("months", F.lit(0))
+    versions = versions.withColumn("valid_from", F.make_date(F.floor(first / 100).cast("int"), first % 100, F.lit(1)))
     by_start = Window.partitionBy("station_code").orderBy("valid_from")
-    return starts.select(
-        "station_code", *SCD_ATTRS, "valid_from",
+    return versions.select(
+        "station_code", *[F.col(f"a.{c}").alias(c) for c in SCD_ATTRS], "valid_from",
         F.lead("valid_from").over(by_start).alias("valid_to"),
         F.lead("valid_from").over(by_start).isNull().alias("is_current"),
-        F.lag("station_name").over(by_start).alias("previous_name"),
+        F.lag("a.station_name").over(by_start).alias("previous_name"), "months",
     )
 
 
+def station_versions(usage: DataFrame) -> DataFrame:
+    """Type 2 history of station attributes from monthly rows.
+
+    Per code and month the smallest attribute set wins; consecutive months
+    with equal attributes form one version, which lists its ``months``.
+    Windows are partitioned by station code after reducing to one row per
+    station-month.  Rows with a month outside 1-12 are left out.
+    """
+    return _versions(_monthly_attributes(usage))
+
+
 def merge_history(history: DataFrame | None, usage: DataFrame) -> DataFrame:
     """Merge new months into an existing type 2 history, closing changed versions.
 
-    The monthly attribute sets implied by the old history are not kept, so
-    the merge re-derives versions from the months of the input together
-    with the stored version starts.  A rerun with the same input yields the
-    same history.
+    The history knows which months each version covers, so late months may
+    split a version or join two, and the result is that of a full rebuild.
+    A rerun with the same input changes nothing.
     """
-    fresh = station_versions(usage)
+    fresh = _monthly_attributes(usage)
     if history is None:
-        return fresh
-    old_starts = history.select(
-        "station_code", *SCD_ATTRS, F.year("valid_from").alias("year"), F.month("valid_from").alias("month")
-    )
-    new_months = usage.where(F.col("station_code").isNotNull()).select("station_code", *SCD_ATTRS, "year", "month")
-    return station_versions(old_starts.unionByName(new_months))
+        return _versions(fresh)
+    known = history.select("station_code", F.explode("months").alias("period"), F.struct(*SCD_ATTRS).alias("a"))
+    return _versions(known.unionByName(fresh).groupBy("station_code", "period").agg(F.min("a").alias("a")))
+
+
+def usage_as_of(wh: Warehouse, history: DataFrame) -> DataFrame:
+    """The usage fact with the station's name, line and colour as they were in its month."""
+    fact = wh.read("fact_transport_usage").select("station_code", "year", "month", "total_trips", F.make_date("year", "month", F.lit(1)).alias("first_day"))
+    return valid_at(fact, history.select("station_code", *SCD_ATTRS, "valid_from", "valid_to"), "station_code", "first_day").select(
+        "station_code", "year", "month", *SCD_ATTRS, "valid_from", "total_trips")
 
 
 def as_of(history: DataFrame, date) -> DataFrame:

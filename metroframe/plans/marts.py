@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroframe.operators import marts
+from metroframe.operators import marts, ranges
 from metroframe.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def pivot_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean resale price by town (rows) and flat type (one column per flat type)."""
     df = read_table(spark, folder, "resale_raw").where(F.col("town").isNotNull() & F.col("flat_type").isNotNull())
     return marts.pivot_mean(df, "town", "flat_type", "resale_price")
+
+
+def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resale valued against comparable sales of the twelve months before."""
+    return ranges.comparable_sales(read_table(spark, folder, "resale_raw"))

@@ -180,7 +180,15 @@ def scd_apply(spark: SparkSession, folder: str) -> DataFrame:
     usage = read_table(spark, folder, "transit_usage_raw")
     wh.write(w.merge_history(None, usage), "station_history_v1")
     wh.write(w.merge_history(wh.read("station_history_v1"), usage), "station_history_v2")
-    return wh.read("station_history_v2")
+    return wh.read("station_history_v2").drop("months")
+
+
+def usage_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage facts beside the station version valid in their month."""
+    wh = new_warehouse(spark, "usage_as_of")
+    _load_transit(spark, folder, wh)
+    wh.write(w.station_versions(read_table(spark, folder, "transit_usage_raw")), "station_history")
+    return w.usage_as_of(wh, wh.read("station_history"))
 
 
 def scd_as_of(spark: SparkSession, folder: str, as_of=dt.date(2023, 1, 1)) -> DataFrame:
@@ -287,7 +295,7 @@ WITH mon AS (
   SELECT station_code, year, month,
          first({'n': station_name, 'l': line_name, 'c': line_color}
                ORDER BY station_name NULLS FIRST, line_name NULLS FIRST, line_color NULLS FIRST) AS a
-  FROM transit_usage_raw WHERE station_code IS NOT NULL GROUP BY station_code, year, month),
+  FROM transit_usage_raw WHERE station_code IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY station_code, year, month),
 chg AS (
   SELECT *, lag(a) OVER (PARTITION BY station_code ORDER BY year, month) AS prev FROM mon),
 st AS (
@@ -306,6 +314,14 @@ SELECT station_code, station_name, line_name, line_color, valid_from FROM h
 WHERE valid_from <= DATE '2023-01-01' AND (valid_to IS NULL OR valid_to > DATE '2023-01-01')
 """
 
+USAGE_AS_OF_SQL = f"""
+WITH h AS ({SCD_APPLY_SQL})
+SELECT u.station_code, u.year, u.month, h.station_name, h.line_name, h.line_color, h.valid_from, u.tap_in_count + u.tap_out_count AS total_trips
+FROM transit_usage_raw u JOIN h ON h.station_code = u.station_code AND h.valid_from <= make_date(u.year, u.month, 1)
+  AND (h.valid_to IS NULL OR h.valid_to > make_date(u.year, u.month, 1))
+WHERE u.month BETWEEN 1 AND 12
+"""
+
 VALIDATION_SUITE_SQL = """
 WITH r AS (SELECT count(*) n, count(*) FILTER (WHERE record_id IS NULL) n1, count(*) FILTER (WHERE town IS NULL) n2,
                   count(*) FILTER (WHERE flat_type IS NULL) n3,

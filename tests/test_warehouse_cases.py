@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metroframe.operators import quality
 from metroframe.operators import warehouse as w
+from metroframe.operators.ranges import valid_at
 from metroframe.sources.warehouse import Warehouse
 
 RESALE_SCHEMA = ("record_id long, month string, town string, flat_type string, block string, street_name string, "
@@ -99,3 +100,24 @@ def test_station_history_versions_and_as_of(spark):
     assert hist[dt.date(2022, 1, 1)]["valid_to"] == dt.date(2022, 3, 1)
     on = w.as_of(w.station_versions(usage), dt.date(2022, 4, 15)).first()
     assert on["station_name"] == "B"
+
+
+def test_late_months_give_the_history_of_a_full_rebuild(spark):
+    names = {1: "A", 2: "A", 3: "A", 4: "B", 5: "A", 6: "A", 7: None, 8: "C"}
+    usage = spark.createDataFrame([("s", 2024, m, n, "line", "red") for m, n in names.items()] + [("s", 2024, 13, "Z", "line", "red")],
+                                  "station_code string, year int, month int, station_name string, line_name string, line_color string")
+    whole = sorted(map(str, w.station_versions(usage).collect()))
+    history = w.merge_history(None, usage.where("month NOT IN (4, 7)"))
+    assert history.count() == 2
+    history = w.merge_history(w.merge_history(history, usage.where("month = 7")), usage.where("month = 4"))
+    assert sorted(map(str, history.collect())) == whole and len(whole) == 5
+
+
+def test_facts_take_the_version_of_their_date(spark):
+    day = lambda y, m: dt.date(y, m, 1)
+    versions = spark.createDataFrame([("a", day(2019, 1), day(2021, 6), "old"), ("a", day(2021, 6), None, "new"), ("b", day(2023, 1), None, "b")],
+                                     "code string, valid_from date, valid_to date, name string")
+    facts = spark.createDataFrame([("a", day(2018, 12)), ("a", day(2019, 1)), ("a", day(2021, 5)), ("a", day(2021, 6)), ("a", day(2030, 1)), ("b", day(2022, 12))],
+                                  "code string, day date")
+    got = [(r["day"], r["name"]) for r in valid_at(facts, versions, "code", "day").orderBy("day").collect()]
+    assert got == [(day(2019, 1), "old"), (day(2021, 5), "old"), (day(2021, 6), "new"), (day(2030, 1), "new")]

@@ -9,6 +9,7 @@ from metroframe.plans.warehouse import new_warehouse
 from metroframe.sources import files, urls
 from metroframe.sources.tables import read_table
 from metroframe.sources.warehouse import Warehouse
+from metroframe.sources.workbooks import read_workbooks
 
 
 def discover_streams(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -20,10 +21,13 @@ def discover_streams(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def upload(spark: SparkSession, path: str, table: str, root: str, mode: str = "append") -> tuple[DataFrame, int, int]:
-    """Load an uploaded file into table ``table`` under ``root``; returns the table, rows and columns loaded."""
+def upload(spark: SparkSession, source: str | DataFrame, table: str, root: str, mode: str = "append") -> tuple[DataFrame, int, int]:
+    """Load uploaded data into table ``table`` under ``root``; returns the table, rows and columns loaded.
+
+    ``source`` is the path of a file or folder, read by its suffix, or workbooks received as ``path`` and ``content``.
+    """
     wh = Warehouse(spark, root)
-    df = files.load_file(spark, path)
+    df = files.load_file(spark, source) if isinstance(source, str) else read_workbooks(source)
     rows = wh.write(df, table, mode=mode)
     return wh.read(table), rows, len(df.columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metroframe.sources.workbooks import read_workbooks
+from metroframe.sources.workbooks import read_workbooks, workbook_files
 
 CSV_OPTIONS = {
     "header": "true",
@@ -221,7 +221,7 @@ def load_file(spark: SparkSession, path: str) -> DataFrame:
     if lower.endswith((".json", ".jsonl", ".ndjson")):
         return read_json_file(spark, path)
     if lower.endswith(".xlsx"):
-        return read_workbooks(spark, path)
+        return read_workbooks(workbook_files(spark, path))
     return tolerant_csv(spark, path)
 
 

@@ -68,8 +68,13 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def workbook_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Long rows (path, row_index, column, value) of the first sheet of every workbook under ``path``."""
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``content`` of every workbook under a path."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Long rows (path, row_index, position, column, value) of the first sheet of workbooks given as ``path`` and ``content``."""
 
     def run(batches):
         for b in batches:
@@ -86,7 +91,6 @@ def workbook_cells(spark: SparkSession, path: str) -> DataFrame:
                         out.append((p, ri, ci, name, row[ci] if ci < len(row) else None))
             yield pd.DataFrame(out, columns=["path", "row_index", "position", "column", "value"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     return files.select("path", "content").mapInPandas(
         run, "path string, row_index int, position int, column string, value string")
 
@@ -95,13 +99,13 @@ INT_TEXT = r"^[+-]?\d+$"
 NUM_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """A wide table of the workbooks' first sheets, header from the first row, types inferred.
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """A wide table of the workbooks' first sheets (``path``, ``content``), header from the first row, types inferred.
 
     Whole numbers become bigint and other numbers double, except columns with
     leading-zero codes, which stay text.
     """
-    cells = workbook_cells(spark, path)
+    cells = workbook_cells(files)
     header = [r["column"] for r in cells.groupBy("position", "column").agg(F.lit(1)).orderBy("position").collect()]
     wide = cells.groupBy("path", "row_index").pivot("column", header).agg(F.first("value"))
     kinds = wide.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & ~F.col(f"`{c}`").rlike(INT_TEXT)).alias(f"i{n}")

@@ -1,9 +1,8 @@
 """Profiling and statistics over whole tables.
 
-Everything is one or two aggregations.  Exact quartiles use Spark's
-``percentile``, which keeps a value-to-count map per group and merges it
-map-side, so its memory grows with the number of distinct values, not rows;
-``describe_approx`` offers the bounded-memory sketch for high-cardinality data.
+Most results are one or two aggregations.  Exact quartiles are picked out of
+sorted ranges (``ranks.quantiles``), so no task holds all values of a group;
+``describe_approx`` takes one pass with a sketch instead.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 
 from metroframe.functions.columns import round_half_up
 from metroframe.functions.distributions import chi2_sf, t_two_sided_p
+from metroframe.operators.ranks import quantiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 CATEGORICAL = (T.StringType, T.BooleanType, T.VarcharType, T.CharType)
@@ -77,28 +77,14 @@ def column_profile(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per numeric column, 2 dp."""
     cols = columns or numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"max{i}"),
-        ]
-    summary = df.agg(*aggs)
-
-    def r2(e):
-        return round_half_up(e, 2)
-
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"), F.col(f"n{i}").cast("long").alias("count"), r2(F.col(f"mean{i}")).alias("mean"),
-            r2(F.col(f"sd{i}")).alias("std"), r2(F.col(f"min{i}")).alias("min"),
-            r2(F.col(f"q{i}")[0]).alias("q25"), r2(F.col(f"q{i}")[1]).alias("q50"), r2(F.col(f"q{i}")[2]).alias("q75"),
-            r2(F.col(f"max{i}")).alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return summary.select(F.inline(F.array(*rows)))
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("grp"), F.col(c).cast("double").alias("value")) for c in cols])))
+    x = F.col("value")
+    summary = values.groupBy("grp").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+    quartiles = quantiles(values, [0.25, 0.5, 0.75]).select("grp", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(["q25", "q50", "q75"])])
+    figures = ["mean", "std", "min", "q25", "q50", "q75", "max"]
+    return summary.join(quartiles, "grp", "left").select(
+        F.col("grp").alias("column"), "count", *[round_half_up(F.col(c), 2).alias(c) for c in figures])
 
 
 def describe_approx(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
@@ -189,9 +175,9 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def quartile_bounds(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
     """Per group: exact interpolated q1, q3 and the ``k`` x IQR fences."""
-    q = df.where(F.col(value).isNotNull()).groupBy(group).agg(F.percentile(F.col(value), [0.25, 0.75]).alias("_q"))
-    iqr = F.col("_q")[1] - F.col("_q")[0]
-    return q.select(group, (F.col("_q")[0] - k * iqr).alias("lower_bound"), (F.col("_q")[1] + k * iqr).alias("upper_bound"))
+    q = quantiles(df.select(F.col(group).alias("grp"), F.col(value).alias("value")), [0.25, 0.75])
+    low, high = F.col("quantiles")[0], F.col("quantiles")[1]
+    return q.select(F.col("grp").alias(group), (low - k * (high - low)).alias("lower_bound"), (high + k * (high - low)).alias("upper_bound"))
 
 
 def iqr_outliers(df: DataFrame, group: str, value: str, key: str, k: float = 1.5) -> DataFrame:
@@ -212,12 +198,14 @@ def iqr_outliers(df: DataFrame, group: str, value: str, key: str, k: float = 1.5
 def shape_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, mean, median, population std and variance, IQR, skewness."""
     v = F.col(value)
-    return df.where(v.isNotNull()).groupBy(group).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
-        F.stddev_pop(v).alias("std_pop"), F.var_pop(v).alias("var_pop"),
-        (F.percentile(v, 0.75) - F.percentile(v, 0.25)).alias("iqr"),
+    moments = df.where(v.isNotNull()).groupBy(group).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std_pop"), F.var_pop(v).alias("var_pop"),
         F.when(F.stddev_pop(v) > 0, F.skewness(v)).alias("skewness"),
     )
+    quartiles = quantiles(df.select(F.col(group).alias("grp"), v.alias("value")), [0.25, 0.5, 0.75])
+    q = F.col("quantiles")
+    return moments.join(quartiles, moments[group].eqNullSafe(quartiles["grp"])).select(
+        group, "n", "mean", q[1].alias("median"), "std_pop", "var_pop", (q[2] - q[0]).alias("iqr"), "skewness")
 
 
 T_SCHEMA = "n_a bigint, mean_a double, n_b bigint, mean_b double, t double, df bigint, p_value double"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroframe.functions.distributions import chi2_sf, t_two_sided_p
-from metroframe.operators import profile
+from metroframe.operators import profile, ranks
 
 
 def test_tail_probabilities():
@@ -69,3 +69,23 @@ def test_chi_square_takes_values_as_stored(spark):
     assert {(r["a"], r["b"]): r["observed"] for r in cells} == {
         ("x", "4 ROOM"): 1, ("x", "4 Room"): 1, ("x", "1.5"): 0, ("y", "4 ROOM"): 1, ("y", "4 Room"): 0, ("y", "1.5"): 2}
     assert cells[0]["dof"] == 2
+
+
+def test_quantiles_of_a_group_over_many_ranges(spark):
+    rng = np.random.default_rng(3)
+    values = {"large": rng.normal(0, 1, 3000), "ties": np.repeat([1.0, 2.0, 7.0], [5, 1, 300]), None: np.array([4.0, 9.0]), "one": np.array([3.0])}
+    rows = [(g, float(v)) for g, group in values.items() for v in group] + [("large", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "grp string, value double")
+    wanted = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r["grp"]: r["quantiles"] for r in ranks.quantiles(df, wanted).collect()}
+    assert set(got) == set(values)
+    for group, expected in values.items():
+        assert got[group] == pytest.approx(list(np.quantile(expected, wanted)))
+    parts = ranks.in_ranges(df.where("grp = 'large'"), "grp", "value").groupBy("_part").count().toPandas()["count"]
+    assert len(parts) > 4 and parts.max() < 1500
+
+
+def test_describe_column_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "x double, y double")
+    got = {r["column"]: r for r in profile.describe(df).collect()}
+    assert got["y"]["count"] == 0 and got["y"]["q50"] is None and got["x"]["q50"] == 1.5

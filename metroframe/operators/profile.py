@@ -8,7 +8,10 @@ sorted ranges (``ranks.quantiles``), so no task holds all values of a group;
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -242,26 +245,24 @@ def chi_square(df: DataFrame, row: str, column: str) -> DataFrame:
     zero where the two never occur together.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).select(row, column)
-    levels = [r[0] for r in kept.select(column).distinct().orderBy(column).collect()]
+    every = kept.agg(F.collect_set(column)).scalar()
+    total = kept.agg(F.count(F.lit(1))).scalar()
     pairs = kept.groupBy(row, column).agg(F.count("*").alias("observed"))
     counts = pairs.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, "observed"))).alias("counts"))
-    every = F.array(*[F.lit(v) for v in levels]).cast(T.ArrayType(kept.schema[column].dataType))
     grid = counts.select(row, F.explode(every).alias(column), "counts").select(
         row, column, F.coalesce(F.try_element_at("counts", F.col(column)), F.lit(0)).alias("observed"))
     by_row = Window.partitionBy(row)
     by_col = Window.partitionBy(column)
-    everything = Window.partitionBy()
     cells = grid.select(
         row, column, "observed",
-        (F.sum("observed").over(by_row) * F.sum("observed").over(by_col) / F.sum("observed").over(everything))
-        .alias("expected"),
+        (F.sum("observed").over(by_row) * F.sum("observed").over(by_col) / total).alias("expected"),
     )
     stat = cells.agg(
         F.sum((F.col("observed") - F.col("expected")) ** 2 / F.col("expected")).alias("chi2"),
-        F.count_distinct(row).alias("r"),
+        F.count_distinct(row).alias("r"), F.count_distinct(column).alias("c"),
     ).first()
     chi2 = float(stat["chi2"]) if stat["chi2"] is not None else None
-    dof = (int(stat["r"]) - 1) * (len(levels) - 1)
+    dof = (int(stat["r"]) - 1) * (int(stat["c"]) - 1)
     p = chi2_sf(chi2, dof) if chi2 is not None and dof > 0 else None
     return cells.select(
         row, column, "observed", "expected", F.lit(chi2).cast("double").alias("chi2"),
@@ -313,34 +314,48 @@ def spearman(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return out
 
 
-def _poisson_one(u: F.Column) -> F.Column:
-    """Poisson(1) draw by inverting its CDF at a uniform ``u``."""
-    cdf, k, term = 0.0, 0, math.exp(-1.0)
-    expr = None
-    while cdf < 1.0 - 1e-12 and k < 20:
-        cdf += term
-        cond = u < cdf
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-        k += 1
-        term /= k
-    return expr.otherwise(F.lit(k))
+def uniform_draws(values: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """A number in [0, 1) for each value and replicate, which depends on nothing but these and the seed."""
 
+    def mixed(x: np.ndarray) -> np.ndarray:
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
 
-def bootstrap_means(df: DataFrame, value: str, replicates: int = 200, seed: int = 42,
-                    row_id: F.Column | None = None) -> DataFrame:
-    """Poisson-bootstrap means: each row gets a Poisson(1) weight per replicate from a seeded hash.
+    streams = mixed(np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
+    return (mixed(mixed(values.view(np.uint64))[:, None] ^ streams[None, :]) >> np.uint64(11)) / 2.0**53
 
-    Rows are expanded to replicates inside each task and summed by a
-    partial aggregation, so only ``replicates`` partial sums per task are
-    shuffled.  ``row_id`` should identify a row's position so repeated copies
-    draw independently.
+
+def poisson_draws(draws: np.ndarray, mean: int) -> np.ndarray:
+    """Poisson counts with a whole-number ``mean`` from uniform draws, by inverting the distribution function."""
+    reach = 12 * math.sqrt(mean) + 30
+    low = max(0, int(mean - reach))
+    k = np.arange(low + 1, int(mean + reach))
+    logs = low * math.log(mean) - mean - math.lgamma(low + 1) + np.concatenate([[0.0], np.cumsum(np.log(mean / k))])
+    cdf = np.cumsum(np.exp(logs))
+    return low + np.searchsorted(cdf / cdf[-1], draws, side="right")
+
+
+def bootstrap_means(df: DataFrame, value: str, replicates: int = 200, seed: int = 42) -> DataFrame:
+    """Poisson-bootstrap means: ``replicate`` and the ``mean`` of a resample whose expected size is the table's.
+
+    Each row counts a Poisson(1) number of times in a replicate, so n equal values together count a Poisson(n)
+    number of times.  Weights are drawn once for each distinct value, and a task gives one sum for each replicate.
+    A resample that happens to be empty has a null mean.
     """
-    rid = row_id if row_id is not None else F.monotonically_increasing_id()
-    vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"), rid.alias("_rid"))
-    expanded = vals.select("v", "_rid", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    h = F.xxhash64(F.lit(seed), "replicate", "_rid")
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-    weighted = expanded.select("replicate", "v", _poisson_one(u).alias("w"))
-    return weighted.groupBy("replicate").agg(
-        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("mean")
-    ).select(F.col("replicate").cast("int").alias("replicate"), "mean")
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, weight = np.zeros(replicates), np.zeros(replicates)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 10_000):
+                v, n = (x.to_numpy() for x in batch.slice(start, 10_000).columns)
+                weights = uniform_draws(v, replicates, seed)
+                for count in np.unique(n):
+                    weights[n == count] = poisson_draws(weights[n == count], int(count))
+                total += v @ weights
+                weight += weights.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(replicates, dtype=np.int32)), pa.array(total), pa.array(weight)], ["replicate", "total", "weight"])
+
+    parts = counts.sortWithinPartitions("v").mapInArrow(sums, "replicate int, total double, weight double")
+    return parts.groupBy("replicate").agg(F.try_divide(F.sum("total"), F.sum("weight")).alias("mean"))

@@ -40,16 +40,17 @@ def decode_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def url_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load stored responses of fetched URLs by format; records are appended to a table.
+    """Load stored responses of fetched URLs by format: web pages, API bodies and downloaded data files.
 
-    The fetched-pages table holds the responses, so nothing is requested
-    again; with live URLs, ``urls.fetch`` produces the same response rows.
+    Records are appended to a table; the result reports each URL's format, rows loaded and error.  The tables hold
+    the responses, so nothing is requested again; with live URLs, ``urls.fetch`` produces the same response rows.
     """
     wh = new_warehouse(spark, "url_ingest")
-    responses = read_table(spark, folder, "web_pages").where(F.lower(F.col("url")).rlike("^https?://"))
-    first = responses.groupBy("page_id").agg(F.min(F.struct("fetched_at", "url", "status", "content_type", "body"))
-                                             .alias("f")).select("page_id", "f.*").drop("fetched_at")
-    records, report = urls.load_responses(first)
+    response = F.struct("fetched_at", "url", "status", "content_type", F.col("body").cast("binary").alias("body"))
+    pages = read_table(spark, folder, "web_pages").select("page_id", response.alias("response"))
+    downloads = read_table(spark, folder, "fetched_files").select(F.col("file_id").alias("page_id"), response.alias("response"))
+    first = pages.union(downloads).groupBy("page_id").agg(F.min("response").alias("response")).select("page_id", "response.*")
+    records, report = urls.load_responses(first.drop("fetched_at"))
     wh.write(records, "url_records", mode="append")
     wh.write(report, "url_report")
     return wh.read("url_report")

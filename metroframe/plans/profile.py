@@ -77,9 +77,7 @@ def spearman(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_means(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap means of resale price (200 replicates)."""
-    df = read_table(spark, folder, "resale_raw")
-    position = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    return p.bootstrap_means(df, "resale_price", replicates=200, seed=42, row_id=position)
+    return p.bootstrap_means(read_table(spark, folder, "resale_raw"), "resale_price", replicates=200, seed=42)
 
 
 _SCHOOL_NUMERIC = ["latitude", "longitude", "year", "enrollment_count", "num_classes", "avg_class_size"]

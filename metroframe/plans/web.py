@@ -37,7 +37,7 @@ def scrape_table_load(spark: SparkSession, folder: str, table_index: int = 0) ->
     wh = new_warehouse(spark, "scrape_table")
     pages = _pages(spark, folder)
     cells = web.table_cells(pages, table_index + 1, table_index).select("page_id", "row_index", "column", "value")
-    wh.write(cells, "scraped_table", partition_by=["page_id"])
+    wh.replace_keys(cells, "scraped_table", "page_id")
     loaded = wh.read("scraped_table").select("page_id", "row_index", "column", "value")
     missing = web.html_pages(pages).select("page_id", "url").join(loaded.select("page_id").distinct(), "page_id",
                                                                    "left_anti")

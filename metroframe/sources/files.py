@@ -65,10 +65,12 @@ def partition_reload(df: DataFrame, path: str, partition: str, value: str | None
     """Write ``df`` partitioned by ``partition``; with ``value``, replace only that partition.
 
     Uses dynamic partition overwrite, so a reload of one month rewrites that
-    month's folder and leaves the others untouched.
+    month's folder and leaves the others untouched.  Rows are brought together
+    by partition value first, so that a folder gets a few files, and more only
+    where it is large.
     """
     writer_df = df if value is None else df.where(F.col(partition) == value)
-    (writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if value is not None else "static")
+    (writer_df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if value is not None else "static")
      .partitionBy(partition).parquet(path))
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metroframe.sources.tables import stored
 
 
 class Warehouse:
@@ -45,6 +48,20 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.count(name) - before
 
+    def replace_keys(self, df: DataFrame, name: str, key: str, buckets: int = 64) -> None:
+        """Replace all rows of the keys in ``df`` and leave those of other keys.
+
+        Keys are spread over ``buckets`` folders by their hash, so that many small keys share files, and only the
+        folders of the given keys are rewritten.  The table gets a column ``bucket``.
+        """
+        rows = stored(df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")), "replacing-rows")
+        if self.exists(name):
+            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+            current = self.read(name).where(F.col("bucket").isin(touched))
+            others = current.join(rows.select(F.col(key).alias("_key")).distinct(), F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+            rows = stored(rows.unionByName(others), "replacing-folders")
+        self.write(rows.hint("rebalance", "bucket"), name, partition_by=["bucket"])
+
     def append_missing(self, candidates: DataFrame, name: str, key: list[str]) -> int:
         """Insert-if-absent: append candidate rows whose key is not yet in the table.
 

@@ -180,3 +180,12 @@ def test_empty_text_files_are_decoded_too(spark, tmp_folder):
             f.write(data)
     got = sorted((os.path.basename(r["path"]), r["encoding"], r["text"]) for r in files.decode_files(spark, tmp_folder).collect())
     assert got == [("1 a.txt", "utf-8", ""), ("2.txt", "utf-8", "text"), ("3.txt", "utf-8", "")]
+
+
+def test_keys_are_replaced_within_shared_folders(spark, tmp_folder):
+    wh = Warehouse(spark, tmp_folder)
+    wh.replace_keys(spark.range(200).selectExpr("id % 100 AS k", "id AS v"), "cells", "k", buckets=4)
+    wh.replace_keys(spark.createDataFrame([(3, -1), (500, -2)], "k long, v long"), "cells", "k", buckets=4)
+    got = {(r["k"], r["v"]) for r in wh.read("cells").collect()}
+    assert got == {(i % 100, i) for i in range(200) if i % 100 != 3} | {(3, -1), (500, -2)}
+    assert len([x for x in os.listdir(wh.path("cells")) if x.startswith("bucket=")]) <= 4

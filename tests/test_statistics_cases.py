@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from metroframe.functions.distributions import chi2_sf, t_two_sided_p
 from metroframe.operators import profile, ranks
@@ -44,13 +43,31 @@ def test_bootstrap_law(spark):
     rng = np.random.default_rng(1)
     vals = rng.normal(500000, 80000, 4000)
     df = spark.createDataFrame([(float(v),) for v in vals], "resale_price double")
-    reps = profile.bootstrap_means(df, "resale_price", 200, 42, F.monotonically_increasing_id()).toPandas()
+    reps = profile.bootstrap_means(df, "resale_price", 200, 42).toPandas()
     se = vals.std(ddof=1) / math.sqrt(len(vals))
     assert len(reps) == 200
     assert abs(reps["mean"].mean() - vals.mean()) < 4 * se
     assert abs(reps["mean"].std(ddof=1) - se) < 0.25 * se
 
 
+def test_bootstrap_of_repeated_values(spark):
+    rng = np.random.default_rng(2)
+    values = np.repeat(rng.normal(100, 20, 40), rng.integers(1, 2000, 40))
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    first = profile.bootstrap_means(df, "v", 200, 7).toPandas().sort_values("replicate")
+    again = profile.bootstrap_means(df.repartition(5), "v", 200, 7).toPandas().sort_values("replicate")
+    error = values.std(ddof=1) / math.sqrt(len(values))
+    assert np.allclose(first["mean"], again["mean"])
+    assert abs(first["mean"].mean() - values.mean()) < 4 * error and abs(first["mean"].std(ddof=1) - error) < 0.25 * error
+
+
+def test_poisson_draws_follow_their_law():
+    draws = np.random.default_rng(4).random(200_000)
+    for mean in (1, 30, 100_000):
+        counts = profile.poisson_draws(draws, mean)
+        assert counts.mean() == pytest.approx(mean, abs=5 * math.sqrt(mean / len(draws))) and counts.var() == pytest.approx(mean, rel=0.02)
+
+
 def test_correlation_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, None)], "a double, b double, c double")
     got = {(r["col_a"], r["col_b"]): r["corr"] for r in profile.correlation_matrix(df).collect()}

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import json
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +89,38 @@ def test_url_fetch_and_load_with_given_fetcher(spark):
     assert records.count() == 4
 
 
+def test_downloaded_files_of_every_format(spark):
+    from metroframe.sources import urls
+
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as z:
+        main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+        rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+        z.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="s" sheetId="1" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                                 '<Relationship Id="r1" Type="t" Target="worksheets/sheet1.xml"/></Relationships>')
+        cell = lambda at, text: f'<c r="{at}" t="inlineStr"><is><t>{text}</t></is></c>'
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row r="1">{cell("A1", "town")}{cell("B1", "value")}</row>'
+                                               f'<row r="2">{cell("A2", "Elm")}<c r="B2"><v>7</v></c></row></sheetData></worksheet>')
+    rows = [  # Bodies made up for the test, some of them damaged on purpose.
+        ("https://h.example/a.XLSX", "application/octet-stream", book.getvalue()),
+        ("https://h.example/cut.xlsx", None, book.getvalue()[:-40]),
+        ("https://h.example/b", "text/plain", b'\xef\xbb\xbftown,value\r\n"Ash, ""old""\r\nhill",1\r\n\r\nOak,2,surplus\r\nFir\r\n'),
+        ("https://h.example/c.json", None, b'\xef\xbb\xbf[{"town": "Yew"}]'),
+        ("https://h.example/cut.json", None, b'[{"town": "Yew"}, {"to'),
+        ("https://h.example/d", "text/html", b"<html></html>"),
+        ("https://h.example/empty.csv", None, b"town,value\n"),
+        ("ftp://h.example/e.csv", None, b"town,value\nElm,1\n"),
+    ]
+    responses = spark.createDataFrame([(i, url, 200, kind, body) for i, (url, kind, body) in enumerate(rows)],
+                                      "page_id long, url string, status int, content_type string, body binary")
+    records, report = urls.load_responses(responses)
+    got = [[json.loads(r["record"]) for r in records.where(F.col("page_id") == i).orderBy("record_index").collect()] for i in range(4)]
+    assert got == [[{"town": "Elm", "value": "7"}], [], [{"town": 'Ash, "old"\r\nhill', "value": "1"}, {"town": "Fir"}], [{"town": "Yew"}]]
+    errors = [r["error"] for r in report.orderBy("page_id").collect()]
+    assert errors == [None, "unreadable body", None, None, "no records", "unsupported body", "no records", "fetch failed"]
+
+
 def test_page_text_selector(spark, pages):
     got = [r["text"] for r in web.page_text(pages, 200, "h1").collect()]
     assert got == ["Title"]

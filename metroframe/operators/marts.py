@@ -381,3 +381,35 @@ def latest_rows(df: DataFrame, order: list[str], n: int | None = None) -> DataFr
     """
     ordered = df.orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return ordered if n is None else ordered.limit(n)
+
+
+CHILDREN = ["0-4", "5-9", "10-14"]
+SENIORS = ["65-69", "70-74", "75-79", "80-84", "85+"]
+
+
+def population_profile(counts: DataFrame) -> DataFrame:
+    """Population of each planning area and year, its change since the year before, and the shares of children and seniors.
+
+    Repeated rows count once.  The change is null where the year before is missing.
+    """
+    people = F.col("population_count")
+    areas = counts.distinct().groupBy("planning_area", "year").agg(
+        F.sum(people).alias("population"), *[F.coalesce(F.sum(F.when(F.col("age_group").isin(ages), people)), F.lit(0)).alias(name)
+                                             for name, ages in (("children", CHILDREN), ("seniors", SENIORS))])
+    # An area has one row for each year here.
+    years = Window.partitionBy("planning_area").orderBy("year")
+    before = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("population").over(years))
+    total = F.nullif(F.col("population"), F.lit(0))
+    return areas.select("planning_area", "year", "population", (F.col("population") - before).alias("change"),
+                        (F.col("children") / total).alias("children_share"), (F.col("seniors") / total).alias("seniors_share"))
+
+
+POPULATION_PROFILE_SQL = """
+WITH a AS (SELECT planning_area, year, sum(population_count)::BIGINT AS population,
+                  coalesce(sum(population_count) FILTER (WHERE age_group IN ('0-4', '5-9', '10-14')), 0) AS children,
+                  coalesce(sum(population_count) FILTER (WHERE age_group IN ('65-69', '70-74', '75-79', '80-84', '85+')), 0) AS seniors
+           FROM (SELECT DISTINCT * FROM population_raw) GROUP BY ALL)
+SELECT a.planning_area, a.year, a.population, (a.population - b.population)::BIGINT AS change, a.children / nullif(a.population, 0) AS children_share,
+       a.seniors / nullif(a.population, 0) AS seniors_share
+FROM a LEFT JOIN a b ON b.planning_area = a.planning_area AND b.year = a.year - 1
+"""

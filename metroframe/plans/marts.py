@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroframe.operators import marts, ranges
+from metroframe.operators import marts, ranges, refine, timeseries
+from metroframe.plans.warehouse import new_warehouse
 from metroframe.sources.tables import read_table
 
 
@@ -88,3 +89,23 @@ def pivot_mean(spark: SparkSession, folder: str) -> DataFrame:
 def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every resale valued against comparable sales of the twelve months before."""
     return ranges.comparable_sales(read_table(spark, folder, "resale_raw"))
+
+
+def resale_refine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine the raw resales into one trusted table, with bad rows set aside and their reasons."""
+    return refine.refine_resales(read_table(spark, folder, "resale_raw"), new_warehouse(spark, "refine"))
+
+
+def constant_quality_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index of the refined resales with town, flat type and area held equal."""
+    return refine.constant_quality_index(resale_refine_job(spark, folder))
+
+
+def population_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, yearly change and age structure of every planning area."""
+    return marts.population_profile(read_table(spark, folder, "population_raw"))
+
+
+def energy_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly consumption of every meter and energy type, with missing readings estimated."""
+    return timeseries.fill_monthly_gaps(read_table(spark, folder, "energy_raw"), ["meter_id", "energy_type"], "consumption_gwh", "reading_id")

@@ -24,7 +24,7 @@ def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in a language that labels name; texts in more than one stay."""
+    """Set ``lang`` to the language of each text and drop texts in none that labels name; texts in more than one stay."""
     return in_known_languages(docs, fit(docs))
 
 
@@ -50,8 +50,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of the documents into sequences."""
-    return sequences(pack_documents(docs))
+    """Pack the token ids of the documents into sequences, each of one language."""
+    return sequences(pack_documents(docs, kind="lang"))
 
 
 STAGES = [

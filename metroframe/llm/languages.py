@@ -184,12 +184,19 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` whose text has letters and is like the texts of a known language, or of several."""
-    i = docs.columns.index("text")
+    """The rows of ``docs`` whose text has letters and is like the texts of a known language, or of several.
+
+    ``lang`` becomes the nearest language of the text, whatever it was before.
+    """
+    docs = docs.withColumn("lang", F.col("lang").cast("string"))
+    i, k = docs.columns.index("text"), docs.columns.index("lang")
 
-    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         letters = np.array(batch.column(batch.num_columns - 1).to_pylist(), bool) & bool(model.languages)
-        fits = classify(model, batch.column(i))[2] if letters.any() else letters
+        if not letters.any():
+            return None
+        names, _, fits = classify(model, batch.column(i))
+        batch = batch.set_column(k, batch.schema.field(k).name, pa.array(names, pa.string()))
         return batch.select(range(batch.num_columns - 1)).filter(pa.array(letters & fits))
 
     return map_batches(with_letters(docs), choose, docs.schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,36 +28,37 @@ CLASS_TOKENS = 8
 
 
 #: ``ids`` has two bytes for each id where the vocabulary allows it.
-PIECE = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary, class int, part int, place long"
+PIECE = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary, class int, part int, place long, kind string"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENCE_TOKENS, kind: str | None = None) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of at most ``length``.
 
     Returns ``doc_id``, ``start`` (ids before the piece), ``length``, ``doc_tokens``, ``ids`` and the checksum of
-    the ids as 32-bit integers.  ``place`` counts the pieces of one length ``class`` in each ``part``, so that
-    packing needs no order over them; the table must be stored before it is used.  A null or empty text gives one
-    piece with the end id.
+    the ids as 32-bit integers.  ``kind`` is the value of that column of ``docs`` (null or no column: empty text).
+    ``place`` counts the pieces of one kind and length ``class`` in each ``part``, so that packing needs no order
+    over them; the table must be stored before it is used.  A null or empty text gives one piece with the end id.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool, part, places = encoder(tokenizer), TaskContext.get().partitionId(), Counter()
-        kinds = [pa.int64()] * 5 + [pa.binary(), pa.int32(), pa.int32(), pa.int64()]
+        types = [pa.int64()] * 5 + [pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
         names = [x.split()[0] for x in PIECE.split(", ")]
         end = np.array([end_id], tool.dtype).tobytes()
         for batch in batches:
             rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, text, group in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.frombuffer(tool.encode(text) + end, tool.dtype)
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     size = -(-len(piece) // CLASS_TOKENS)
-                    rows.append((key, start, len(piece), len(ids), zlib.crc32(piece.astype("<u4")), piece.tobytes(), size, part, places[size]))
-                    places[size] += 1
+                    rows.append((key, start, len(piece), len(ids), zlib.crc32(piece.astype("<u4")), piece.tobytes(), size, part, places[group, size], group))
+                    places[group, size] += 1
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE)
+    group = F.coalesce(F.col(kind).cast("string"), F.lit("")) if kind else F.lit("")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), group.alias("kind")).mapInArrow(cut, PIECE)
 
 
 def price_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -129,27 +131,30 @@ def whole_plan(demand: np.ndarray, sizes: np.ndarray, capacity: int) -> Counter:
 def assign_sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a stored table of ``token_pieces``.
 
-    A piece's rank in its length class is its place in its part behind the parts before, so that only a table
-    with a row for each part and class is joined to the pieces.  Repeated rows are packed as often as they occur.
+    A sequence holds pieces of one ``kind``.  A piece's rank in its length class is its place in its part behind the
+    parts before, so that only a table with a row for each part and class is joined to the pieces.  Repeated rows
+    are packed as often as they occur.
     """
     spark = pieces.sparkSession
-    parts = written(pieces.groupBy("class", "part").agg(F.count("*").alias("n")), "piece-counts")
-    histogram = sorted(parts.groupBy("class").agg(F.sum("n")).collect())
-    sizes, demand = np.array([x[0] for x in histogram], np.int64), np.array([x[1] for x in histogram], np.int64)
-    rows, cursor, sequence = [], np.zeros(len(sizes), np.int64), 0
-    for pattern, times in (whole_plan(demand, sizes, length // CLASS_TOKENS) if len(sizes) else {}).items():
-        for i in np.flatnonzero(pattern):
-            rows.append((int(sizes[i]), int(cursor[i]), int(cursor[i] + pattern[i] * times), sequence, int(times)))
-            cursor[i] += pattern[i] * times
-        sequence += int(times)
-    plan = spark.createDataFrame(rows, "class int, low long, high long, first long, times long")
-
-    before = F.sum("n").over(Window.partitionBy("class").orderBy("part")) - F.col("n")
+    parts = written(pieces.groupBy("kind", "class", "part").agg(F.count("*").alias("n")), "piece-counts")
+    histogram = sorted(parts.groupBy("kind", "class").agg(F.sum("n")).collect())
+    rows, sequence = [], 0
+    for kind, same in groupby(histogram, key=lambda x: x[0]):
+        sizes, demand = np.array([x[1:] for x in same], np.int64).T
+        cursor = np.zeros(len(sizes), np.int64)
+        for pattern, times in whole_plan(demand, sizes, length // CLASS_TOKENS).items():
+            for i in np.flatnonzero(pattern):
+                rows.append((kind, int(sizes[i]), int(cursor[i]), int(cursor[i] + pattern[i] * times), sequence, int(times)))
+                cursor[i] += pattern[i] * times
+            sequence += int(times)
+    plan = spark.createDataFrame(rows, "kind string, class int, low long, high long, first long, times long")
+
+    before = F.sum("n").over(Window.partitionBy("kind", "class").orderBy("part")) - F.col("n")
     # Stored, so that Spark knows its size and broadcasts it only where it is small.
-    before = written(parts.select("class", "part", before.alias("before")), "piece-ranks")
-    ranked = pieces.join(before, ["class", "part"]).withColumn("rank", F.col("before") + F.col("place"))
-    # The plan has a few rows for each length class, so its size depends on the sequence length alone.
-    dealt = ranked.join(F.broadcast(plan), "class").where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
+    before = written(parts.select("kind", "class", "part", before.alias("before")), "piece-ranks")
+    ranked = pieces.join(before, ["kind", "class", "part"]).withColumn("rank", F.col("before") + F.col("place"))
+    # The plan has a few rows for each kind and length class, so its size doesn't grow with the documents.
+    dealt = ranked.join(F.broadcast(plan), ["kind", "class"]).where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     dealt = dealt.withColumn("sequence_id", F.col("first") + (F.col("rank") - F.col("low")) % F.col("times"))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     dealt = dealt.withColumn("offset", F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
@@ -176,9 +181,12 @@ def sequences(packed: DataFrame, pad_id: int = 0, length: int = SEQUENCE_TOKENS)
     return map_batches(rows, join, "sequence_id long, n_tokens long, ids binary")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every piece of every document with its ids, its sequence and its place there."""
-    return assign_sequences(written(token_pieces(docs, tokenizer or default_tokenizer("word_bpe_49k.json")), "pieces"))
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, kind: str | None = None) -> DataFrame:
+    """Every piece of every document with its ids, its sequence and its place there.
+
+    With ``kind``, a column of few values such as the language, only documents of one value share a sequence.
+    """
+    return assign_sequences(written(token_pieces(docs, tokenizer or default_tokenizer("word_bpe_49k.json"), kind=kind), "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

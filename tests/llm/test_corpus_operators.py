@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from metroframe.llm import decontamination, embedding_duplicates, languages, licenses, near_duplicates, packing, pii, quality, repeated_passages, token_files
@@ -269,3 +270,14 @@ def test_different_texts_of_one_id_lose_only_their_own_passages(spark):
     rows = [(1, shared), (5, own), (5, f"{shared} and more"), (5, f"{shared} and more"), (None, shared)]
     got = [(r.doc_id, bytes(r.kept).decode()) for r in repeated_passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert Counter(got) == Counter([(1, shared), (5, own), (5, " and more"), (5, " and more"), (None, shared)])
+
+
+def test_sequences_hold_one_identified_language(spark):
+    texts = {"en": "the and of", "de": "der die und"}
+    rows = [(i, f"{texts[lang]} {i}", lang) for i, lang in enumerate(["en", "de"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = languages.in_known_languages(unnamed, languages.fit(docs))
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: lang for i, _, lang in rows}
+    packed = packing.pack_documents(found, kind="lang").join(docs.select("doc_id", "lang"), "doc_id")
+    assert [r.n for r in packed.groupBy("sequence_id").agg(F.count_distinct("lang").alias("n")).collect()] == [1, 1]

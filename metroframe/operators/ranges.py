@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroframe.functions.columns import month_date
+from metroframe.sources.tables import dealt, stored
 
 #: Months in one bucket of validity periods; versions mostly last longer than a year.
 BUCKET_MONTHS = 12
@@ -42,10 +43,11 @@ def comparable_sales(sales: DataFrame, months: int = 12, area_span: float = 5.0,
     areas adds up what lies in reach, so a town with very many sales costs no more than its months times its areas.
     """
     size, price = F.col("floor_area_sqm"), F.col("resale_price")
-    rows = sales.dropDuplicates().withColumn("_month", _month_number(month_date("month")))
+    rows = dealt(sales).dropDuplicates().withColumn("_month", _month_number(month_date("month")))
     sound = (price > 0) & ~F.isnan(price) & (size > 0) & (size <= most_area)
     rows = rows.where(F.col("_month").isNotNull() & F.col("town").isNotNull() & F.col("flat_type").isNotNull() & sound)
     rows = rows.select("record_id", "town", "flat_type", "_month", F.round(F.round(size, 1) * 10).cast("int").alias("_area"), (price / size).alias("_rate"))
+    rows = stored(rows, "usable-sales")
 
     cell = ["town", "flat_type", "_month", "_area"]
     sums = rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("_rate").cast("decimal(28,10)")).alias("_sum"))

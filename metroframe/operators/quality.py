@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroframe.functions.columns import key_text
+from metroframe.sources.tables import dealt
 
 RESULT_SCHEMA = "table_name string, check string, column string, observed bigint, status string"
 
@@ -176,7 +177,7 @@ def key_report(df: DataFrame, table: str, constraint: str, key: list[str]) -> Da
     has_null = F.lit(False)
     for k in key:
         has_null = has_null | F.col(k).isNull()
-    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
+    grouped = dealt(df.select(*key)).groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
     dups = grouped.where(F.col("count") > 1).select(
         F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), F.lit("duplicate").alias("kind"),
         key_text(key).alias("key_value"), F.col("count").cast("long").alias("count"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from metroframe.functions.columns import month_name, natural_key_id, round_half_up, time_key
 from metroframe.operators.ranges import valid_at
+from metroframe.sources.tables import dealt
 from metroframe.sources.warehouse import Warehouse
 
 LOCATION_KEY = ["town", "block", "street_name", "flat_type", "storey_range"]
@@ -43,9 +44,10 @@ def first_by(df: DataFrame, key: list[str], order: list[str], attrs: list[str])
 
     ``min`` over a struct that leads with the order columns is a plain
     aggregate, so it combines map-side; a hot key never sorts in one task.
+    The rows are dealt first, as Spark sorts those of a task to combine them.
     """
     packed = F.min(F.struct(*[F.col(c) for c in order], *[F.col(a) for a in attrs])).alias("_first")
-    return df.groupBy(*key).agg(packed).select(*key, *[F.col(f"_first.{a}").alias(a) for a in attrs])
+    return dealt(df.select(*key, *order, *attrs)).groupBy(*key).agg(packed).select(*key, *[F.col(f"_first.{a}").alias(a) for a in attrs])
 
 
 def time_rows(months: DataFrame) -> DataFrame:

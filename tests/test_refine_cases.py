@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroframe.operators import refine, timeseries
+from metroframe.operators.quality import key_report
+from metroframe.operators.warehouse import first_by
+from metroframe.sources.tables import dealt
 from metroframe.sources.warehouse import Warehouse
 
 RAW = ("record_id long, month string, town string, flat_type string, flat_model string, floor_area_sqm double, "
@@ -54,3 +57,12 @@ def test_gaps_are_estimated_from_their_neighbours(spark):
     got = [tuple(r) for r in timeseries.fill_monthly_gaps(df, ["meter"], "v", "reading").orderBy("meter", "year", "month").collect()]
     assert got == [(1, 2023, 11, 2.0, True), (1, 2023, 12, 2.0, False), (1, 2024, 1, 4.0, True), (1, 2024, 2, 6.0, True), (1, 2024, 3, 8.0, False),
                    (1, 2024, 4, 8.0, True), (2, 2024, 1, None, True), (2, 2024, 2, None, True)]
+
+
+def test_rows_of_one_large_partition_are_dealt_before_they_are_compared(spark):
+    rows = spark.range(20000).coalesce(1).select((F.col("id") % 5000).alias("id"), F.lit("x").alias("name"), F.lit(1).alias("z"))
+    sizes = [r["count"] for r in dealt(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20000
+    for found in (first_by(rows, ["name"], ["id"], ["z"]), key_report(rows, "t", "pk", ["id"])):
+        assert "RepartitionByExpression" in found._jdf.queryExecution().analyzed().toString()
+    assert key_report(rows, "t", "pk", ["id"]).count() == 5000

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metroframe.session import settings
+from metroframe.sources.tables import stored
 from metroframe.sources.workbooks import read_workbooks, workbook_files
 
 CSV_OPTIONS = {
@@ -230,14 +232,17 @@ def load_file(spark: SparkSession, path: str) -> DataFrame:
 # --- encodings -----------------------------------------------------------------
 
 ENCODINGS = ["utf-8", "utf-8-sig", "cp1252", "latin-1"]
+#: What opening a file costs, in bytes read; by Spark's own 4 MB a task gets 32 small files at most.
+OPEN_COST = 64 * 1024
 
 
 def decode_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode each file under ``path`` by the first encoding that works.
 
     Valid UTF-8 is recognised in the JVM; only the remaining files are
-    decoded in a vectorised Python function over their bytes.  Spark reads no
-    rows for files without content, so those come from the list of files.
+    decoded in a vectorised Python function over their bytes.  Each file is
+    read once, and the texts are stored.  Spark reads no rows for files without
+    content, so those come from the list of files.
     """
     @F.pandas_udf("struct<encoding:string,text:string>")
     def fallback(content: pd.Series) -> pd.DataFrame:
@@ -258,9 +263,11 @@ def decode_files(spark: SparkSession, path: str) -> DataFrame:
     decoded = F.when(utf8, F.struct(F.lit("utf-8").alias("encoding"),
                                     F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "").alias("text")))
     texts = files.select("path", F.coalesce(decoded, fallback("content")).alias("d")).select("path", "d.encoding", "d.text")
+    with settings(spark, {"spark.sql.files.openCostInBytes": str(OPEN_COST)}):
+        texts = stored(texts, "decoded-texts")
     # The driver holds this list in any case, as Spark lists all files before it reads them.
     listed = spark.createDataFrame([(unquote(f),) for f in files.inputFiles()], "path string")
     plain = F.regexp_replace("path", "^file:/+", "/")
-    seen = files.select(plain.alias("name")).distinct()
+    seen = texts.select(plain.alias("name"))
     empty = listed.withColumn("name", plain).join(seen, "name", "left_anti")
     return texts.union(empty.select("path", F.lit(ENCODINGS[0]), F.lit("")))

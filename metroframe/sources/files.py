@@ -88,14 +88,24 @@ NUM_TEXT = r"^(?i)([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)$"
 BOOL_TEXT = r"^(?i)(true|false)$"
 
 
+def one_line_records(spark: SparkSession, path: str) -> bool:
+    """Whether no value of the CSV files under ``path`` goes on in the next line, as no line leaves a quote open."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    # A line of white space is a record only for the reader of long values.
+    blank = line.rlike(r"^[\x00-\x20]+$")
+    return spark.read.text(path).agg(F.count_if((quotes % 2 == 1) | blank)).first()[0] == 0
+
+
 def discover_schema(spark: SparkSession, path: str, stream: str) -> DataFrame:
     """Name and kind (integer, number, boolean, string) of each column of a header CSV file.
 
     One aggregation counts, per column, the non-empty values and how many of
     them look like whole numbers, numbers or booleans; a kind holds when all
-    non-empty values agree.  An all-empty column is a string.
+    non-empty values agree.  An all-empty column is a string.  Many tasks share
+    a large file, unless it holds values with line breaks.
     """
-    df = read_csv_text(spark, path)
+    df = spark.read.options(**CSV_OPTIONS | {"multiLine": str(not one_line_records(spark, path)).lower()}).csv(path)
     aggs = []
     for i, c in enumerate(df.columns):
         v = F.col(f"`{c}`")

@@ -189,3 +189,23 @@ def test_keys_are_replaced_within_shared_folders(spark, tmp_folder):
     got = {(r["k"], r["v"]) for r in wh.read("cells").collect()}
     assert got == {(i % 100, i) for i in range(200) if i % 100 != 3} | {(3, -1), (500, -2)}
     assert len([x for x in os.listdir(wh.path("cells")) if x.startswith("bucket=")]) <= 4
+
+
+def test_lines_of_a_csv_file_are_shared_out_unless_values_have_line_breaks(spark, tmp_folder):
+    kinds = {}
+    for name, text in {"plain": 'a,b\n1,"x ""y"""\n2,z\n', "broken": 'a,b\n1,"x\n7,y"\n2,z\n'}.items():
+        path = os.path.join(tmp_folder, f"{name}.csv")
+        with open(path, "w") as f:
+            f.write(text)
+        kinds[name] = [(r.column, r.type) for r in files.discover_schema(spark, path, name).collect()]
+        assert files.one_line_records(spark, path) == (name == "plain")
+    assert kinds["plain"] == kinds["broken"] == [("a", "integer"), ("b", "string")]
+
+
+def test_encoded_files_are_read_once(spark, tmp_folder):
+    for i, data in enumerate(["é".encode(), "é".encode("cp1252"), b""]):
+        with open(os.path.join(tmp_folder, f"{i}.txt"), "wb") as f:
+            f.write(data)
+    decoded = files.decode_files(spark, tmp_folder)
+    assert sorted((r.path[-5:], r.encoding, r.text) for r in decoded.collect()) == [("0.txt", "utf-8", "é"), ("1.txt", "cp1252", "é"), ("2.txt", "utf-8", "")]
+    assert not [f for f in decoded.inputFiles() if f.endswith(".txt")]

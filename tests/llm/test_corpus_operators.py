@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -30,6 +31,15 @@ def docs(spark):
     return spark.createDataFrame([(i, t, "en", "s", 7) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, score int")
 
 
+def test_written_tables_leave_no_shuffled_rows_on_disk(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = lambda: set(re.findall(r"shuffle_\d+_\d+", files.getAllFiles().mkString(" ")))
+    before = names()
+    rows = written(spark.range(1000).repartition(4, "id"), "test-rows")
+    assert names() <= before
+    assert rows.count() == 1000
+
+
 def test_token_files_give_back_all_ids(spark, docs, tmp_folder):
     from tokenizers import Tokenizer
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metroframe.functions.columns import nan_to_null
 from metroframe.operators.rows import lease_months
-from metroframe.sources.tables import dealt, stored
+from metroframe.sources.tables import dealt, small_shuffles, stored
 from metroframe.sources.warehouse import Warehouse
 
 MONTH_TEXT = r"^\s*(\d{4})[-/](\d{1,2})\s*$"
@@ -34,7 +34,8 @@ def refine_resales(raw: DataFrame, wh: Warehouse, refined: str = "resale_refined
         "resale_price": price > 0, "floor_area_sqm": (area > 0) & (area <= LARGEST_AREA),
     }
     reasons = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in good.items()]))
-    rows = stored(dealt(raw).distinct().withColumn("reasons", reasons), "resale-reasons")
+    with small_shuffles(raw):
+        rows = stored(dealt(raw).distinct().withColumn("reasons", reasons), "resale-reasons")
     wh.write(rows.where(F.size("reasons") > 0), quarantine)
     wh.write(rows.where(F.size("reasons") == 0).select(
         "record_id", date.alias("month"), one_spelling("town").alias("town"), one_spelling("flat_type").alias("flat_type"),

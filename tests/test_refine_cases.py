@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metroframe.operators import refine, timeseries
 from metroframe.operators.quality import key_report
 from metroframe.operators.warehouse import first_by
-from metroframe.sources.tables import dealt
+from metroframe.sources.tables import dealt, small_shuffles, stored
 from metroframe.sources.warehouse import Warehouse
 
 RAW = ("record_id long, month string, town string, flat_type string, flat_model string, floor_area_sqm double, "
@@ -66,3 +66,14 @@ def test_rows_of_one_large_partition_are_dealt_before_they_are_compared(spark):
     for found in (first_by(rows, ["name"], ["id"], ["z"]), key_report(rows, "t", "pk", ["id"])):
         assert "RepartitionByExpression" in found._jdf.queryExecution().analyzed().toString()
     assert key_report(rows, "t", "pk", ["id"]).count() == 5000
+
+
+def test_copies_are_removed_in_partitions_of_bounded_size(spark, tmp_folder, monkeypatch):
+    name = "spark.sql.shuffle.partitions"
+    before, during = spark.conf.get(name), []
+    monkeypatch.setattr(refine, "small_shuffles", lambda df: small_shuffles(df, 100))
+    monkeypatch.setattr(refine, "stored", lambda df, label: during.append(spark.conf.get(name)) or stored(df, label))
+    row = ("2024-03", "ELM", "4 ROOM", None, 90.0, None, 5.0)
+    raw = spark.createDataFrame([(i % 1000, *row) for i in range(2000)], RAW)
+    assert refine.refine_resales(raw, Warehouse(spark, tmp_folder)).count() == 1000
+    assert during == ["20"] and spark.conf.get(name) == before

@@ -25,7 +25,7 @@ from metroframe.sources.warehouse import Warehouse
 
 LOCATION_KEY = ["town", "block", "street_name", "flat_type", "storey_range"]
 PROPERTY_KEY = ["flat_type", "flat_model", "lease_commence_year"]
-MONTH_PATTERN = r"^(\d{4})-(\d{1,2})$"
+VALID_MONTH = r"^\d{4}-(0?[1-9]|1[0-2])$"
 # Region value the location dimension stores for every resale location.
 DEFAULT_REGION = "Region"
 
@@ -39,15 +39,17 @@ class LoadResult:
     dims_added: dict
 
 
-def first_by(df: DataFrame, key: list[str], order: list[str], attrs: list[str]) -> DataFrame:
+def first_by(df: DataFrame, key: list[str], order: list[str], attrs: list[str], many_keys: bool = False) -> DataFrame:
     """One row per key: the attributes of the first row by ``order``.
 
     ``min`` over a struct that leads with the order columns is a plain
     aggregate, so it combines map-side; a hot key never sorts in one task.
     The rows are dealt first, as Spark sorts those of a task to combine them.
+    With ``many_keys``, a hash leads the key, so that this sort seldom compares texts.
     """
     packed = F.min(F.struct(*[F.col(c) for c in order], *[F.col(a) for a in attrs])).alias("_first")
-    return dealt(df.select(*key, *order, *attrs)).groupBy(*key).agg(packed).select(*key, *[F.col(f"_first.{a}").alias(a) for a in attrs])
+    hashed = [F.xxhash64(*key)] if many_keys else []
+    return dealt(df.select(*key, *order, *attrs)).groupBy(*hashed, *key).agg(packed).select(*key, *[F.col(f"_first.{a}").alias(a) for a in attrs])
 
 
 def time_rows(months: DataFrame) -> DataFrame:
@@ -66,13 +68,15 @@ def time_rows(months: DataFrame) -> DataFrame:
 
 
 def _resale_parts(raw: DataFrame) -> DataFrame:
-    year = F.regexp_extract("month", MONTH_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract("month", MONTH_PATTERN, 2).try_cast("int")
-    ok = F.col("month").rlike(MONTH_PATTERN) & F.col("town").isNotNull() & F.col("flat_type").isNotNull()
+    """Rows with a town, a flat type and a month from 1 to 12, and their year and month as numbers.
+
+    One pattern decides on a row; its numbers are then cut out by position, as each load reads all rows several times.
+    """
+    ok = F.col("month").rlike(VALID_MONTH) & F.col("town").isNotNull() & F.col("flat_type").isNotNull()
     return (
-        raw.withColumn("_y", F.when(F.col("month").rlike(MONTH_PATTERN), year))
-        .withColumn("_m", F.when(F.col("month").rlike(MONTH_PATTERN), month))
-        .where(ok & F.col("_m").between(1, 12))
+        raw.where(ok)
+        .withColumn("_y", F.substring("month", 1, 4).try_cast("int"))
+        .withColumn("_m", F.substring("month", 6, 2).try_cast("int"))
         .withColumn("lease_commence_year", F.col("lease_commence_date").cast("int"))
     )
 
@@ -107,7 +111,7 @@ def load_resale(raw: DataFrame, wh: Warehouse) -> LoadResult:
     props = props.select(natural_key_id(PROPERTY_KEY).alias("property_type_id"), *PROPERTY_KEY, "remaining_lease")
     added_prop = wh.append_missing(props, "dim_property_type", ["property_type_id"])
 
-    locs = first_by(accepted, LOCATION_KEY, ["record_id"], ["floor_area_sqm"])
+    locs = first_by(accepted, LOCATION_KEY, ["record_id"], ["floor_area_sqm"], many_keys=True)
     locs = locs.select(
         natural_key_id(LOCATION_KEY).alias("location_id"),
         *LOCATION_KEY,

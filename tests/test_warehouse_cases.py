@@ -121,3 +121,18 @@ def test_facts_take_the_version_of_their_date(spark):
                                   "code string, day date")
     got = [(r["day"], r["name"]) for r in valid_at(facts, versions, "code", "day").orderBy("day").collect()]
     assert got == [(day(2019, 1), "old"), (day(2021, 5), "old"), (day(2021, 6), "new"), (day(2030, 1), "new")]
+
+
+def test_months_of_sales_are_matched_once_for_each_row(spark):
+    months = ["2024-03", "2024-3", "2024-12", "2024-10\n", "2024-13", "2024-00", "2024-0", "12024-01", "2024-001", " 2024-01", "2024/01", "", None]
+    raw = spark.createDataFrame([(i, m, "T", "4 ROOM", "1", "S", "01 TO 03", 90.0, "A", 1990, None, 1.0) for i, m in enumerate(months)], RESALE_SCHEMA)
+    accepted = w._resale_parts(raw)
+    assert [(r["record_id"], r["_y"], r["_m"]) for r in accepted.orderBy("record_id").collect()] == [(0, 2024, 3), (1, 2024, 3), (2, 2024, 12), (3, 2024, 10)]
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") == 1 and "regexp_extract" not in plan
+
+
+def test_a_leading_hash_leaves_first_rows_as_they_are(spark):
+    rows = spark.createDataFrame([("a", None, 2, "x"), ("a", None, 1, "y"), (None, "a", 3, None), ("a", "b", 1, "z"), ("a", "b", 1, None)], "k string, l string, n int, v string")
+    got = [sorted(map(tuple, w.first_by(rows, ["k", "l"], ["n"], ["v"], many_keys=m).collect()), key=str) for m in (False, True)]
+    assert got[0] == got[1] == sorted([("a", None, "y"), (None, "a", None), ("a", "b", None)], key=str)
